@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leaguecast.functions.columns import ratio
+from leaguecast.functions.columns import nan_to_null, ratio
 from leaguecast.operators.asof import attach_latest_before
+from leaguecast.session import cut_lineage
 from leaguecast.plans import results as R
 from leaguecast.plans import standings as S
 from leaguecast.sources import tables
@@ -137,6 +138,12 @@ def _state_fields(groups) -> tuple[list[Column], list[Column]]:
             F.max(unbeaten_run).over(wc).alias("longest_unbeaten"),
             momentum.alias("momentum_tenths"),
         ]
+    if "stats" in groups:
+        for st in tables.STAT_NAMES:
+            for part in ("n", "s", "q"):
+                c = f"st_{part}_{st}"
+                first.append(F.sum(F.coalesce(F.col(c), F.lit(0))).over(wc).alias(c))
+                second.append(F.col(c))
     if "schedule" in groups or "tiers" in groups:
         pos = F.col("opp_position")
         top = pos <= TOP_TIER_MAX_POSITION
@@ -161,13 +168,22 @@ def _state_fields(groups) -> tuple[list[Column], list[Column]]:
     return first, second
 
 
-def history_state(team_matches: DataFrame, standings: DataFrame, competitions: DataFrame, groups=GROUPS) -> DataFrame:
+def history_state(team_matches: DataFrame, standings: DataFrame, competitions: DataFrame, groups=GROUPS,
+                  match_stats: DataFrame | None = None) -> DataFrame:
     """Standings rows with ``hist``: the running state after the team's latest
-    match before the row's round (null when there is none)."""
+    match before the row's round (null when there is none).
+
+    The "stats" group needs ``match_stats``; its running count, sum and sum
+    of squares per statistic give the mean and sample spread.
+    """
     groups = set(groups)
+    if match_stats is None:
+        groups.discard("stats")
     tm = team_matches
     if "schedule" in groups or "tiers" in groups:
         tm = R.with_rules(_opponent_standing(tm, standings), competitions)
+    if "stats" in groups:
+        tm = _with_stat_sums(tm, match_stats)
     tm = tm.withColumn("_venue_rank", _venue_rank()).withColumn("n_", F.row_number().over(_team_window()))
     first, second = _state_fields(groups)
     keep = [*TEAM_KEY, "gameweek", "match_id", "_venue_rank", "outcome"]
@@ -358,62 +374,70 @@ def final_targets(standings: DataFrame, competitions: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- statistics
 
-def stat_contributions(team_matches: DataFrame, match_stats: DataFrame) -> DataFrame:
-    """(league, season, team, gameweek, match_id, stat, value): a team's own values
-    from the stats rows of its matches, matched on the exact team name.
+def stat_sums(match_stats: DataFrame) -> DataFrame:
+    """Per (match_id, team): count, sum and sum of squares of each statistic.
 
-    Exact repeated stats rows count once; a stats row whose home (away) team
-    equals the team gives its home_ (away_) value, so a name spelled
-    differently there contributes nothing.
+    Exact repeated stats rows count once. A stats row whose home (away) team
+    equals the team contributes its home_ (away_) value; names are matched
+    exactly, so a differently spelled name contributes nothing, and a team
+    playing itself contributes both sides of the one match.
     """
     stats = match_stats.dropDuplicates()
     sides = F.array(*[
-        F.struct(F.lit(side).alias("side"), F.col(f"{side}_team").alias("side_team"),
-                 F.lit(stat).alias("stat"), F.col(f"{side}_{stat}").alias("value"))
-        for stat in tables.STAT_NAMES for side in ("home", "away")
+        F.struct(F.col(f"{side}_team").alias("team"),
+                 *[nan_to_null(f"{side}_{st}").alias(st) for st in tables.STAT_NAMES])
+        for side in ("home", "away")
     ])
-    long = stats.select("match_id", F.inline(sides)).filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    history = team_matches.select(*TEAM_KEY, "gameweek", "match_id").distinct()
-    return history.join(
-        long, (history.match_id == long.match_id) & (history.team == long.side_team)
-    ).select(*TEAM_KEY, "gameweek", history.match_id, "stat", "value")
+    long = stats.select("match_id", F.inline(sides))
+    aggs = []
+    for st in tables.STAT_NAMES:
+        v = F.col(st)
+        aggs += [F.count(v).alias(f"st_n_{st}"), F.sum(v).alias(f"st_s_{st}"), F.sum(v * v).alias(f"st_q_{st}")]
+    return long.groupBy("match_id", "team").agg(*aggs)
+
+
+def _with_stat_sums(team_matches: DataFrame, match_stats: DataFrame) -> DataFrame:
+    """Team-match rows with their own statistics sums; a team playing itself
+    carries them on its home row only, so the match counts once."""
+    sums = stat_sums(match_stats)
+    joined = team_matches.join(sums, ["match_id", "team"], "left")
+    keep = (F.col("venue") == "home") | (F.col("team") != F.col("opponent"))
+    return joined.withColumns({
+        c: F.when(keep, F.col(c)) for c in sums.columns if c.startswith("st_")
+    })
 
 
-def expanding_stats(standings: DataFrame, team_matches: DataFrame, match_stats: DataFrame) -> DataFrame:
-    """Per standings row and statistic: count, mean and sample std of the team's
-    own values over matches with ``gameweek < g``.
+def _stat_values(st: str) -> tuple[Column, Column, Column]:
+    """(count, mean, sample std) of one statistic from the attached running sums."""
+    n = F.coalesce(F.col(f"hist.st_n_{st}"), F.lit(0)).cast("long")
+    total, sq = F.col(f"hist.st_s_{st}"), F.col(f"hist.st_q_{st}")
+    mean = F.when(n > 0, total / n)
+    var = F.when(n > 1, F.greatest(F.lit(0.0), (sq - total * total / n) / (n - 1)))
+    return n, mean, F.sqrt(var)
 
-    Spine rows (one per statistic) and value rows share one window sorted by
-    ``(gameweek, kind)``; a range frame ending at the spine row covers exactly
-    the values of earlier rounds, so no attach step is needed.
-    """
-    names = F.array(*[F.lit(s) for s in tables.STAT_NAMES])
-    spine = standings.select(*ROW_KEY, F.explode(names).alias("stat"), F.lit(0).alias("_kind"),
-                             F.lit(None).cast("double").alias("value"))
-    values = stat_contributions(team_matches, match_stats).select(
-        *ROW_KEY, "stat", F.lit(1).alias("_kind"), "value")
-    w = (Window.partitionBy(*TEAM_KEY, "stat").orderBy("gameweek", "_kind")
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return (spine.unionByName(values)
-            .select(*ROW_KEY, "stat", "_kind",
-                    F.count("value").over(w).alias("n_values"),
-                    F.avg("value").over(w).alias("avg_value"),
-                    F.stddev_samp("value").over(w).alias("std_value"))
-            .filter(F.col("_kind") == 0)
-            .drop("_kind"))
-
-
-def stats_wide(expanding: DataFrame) -> DataFrame:
-    """avg_<stat> then std_<stat> for each statistic, plus pass and shot accuracy."""
-    aggs = []
-    for s in tables.STAT_NAMES:
-        aggs.append(F.max(F.when(F.col("stat") == s, F.col("avg_value"))).alias(f"avg_{s}"))
-        aggs.append(F.max(F.when(F.col("stat") == s, F.col("std_value"))).alias(f"std_{s}"))
-    wide = expanding.groupBy(*ROW_KEY).agg(*aggs)
-    return wide.withColumns({
-        "pass_accuracy": F.col("avg_accurate_pass") / (F.col("avg_total_pass") + 0.1),
-        "shot_accuracy": F.col("avg_ontarget_scoring_att") / (F.col("avg_total_scoring_att") + 0.1),
-    })
+
+def stats_columns() -> list[Column]:
+    """avg_<stat> then std_<stat> for each statistic, then pass and shot accuracy."""
+    cols = []
+    for st in tables.STAT_NAMES:
+        _, mean, std = _stat_values(st)
+        cols += [mean.alias(f"avg_{st}"), std.alias(f"std_{st}")]
+    _, acc, _ = _stat_values("accurate_pass")
+    _, passes, _ = _stat_values("total_pass")
+    _, on_target, _ = _stat_values("ontarget_scoring_att")
+    _, shots, _ = _stat_values("total_scoring_att")
+    return cols + [(acc / (passes + 0.1)).alias("pass_accuracy"),
+                   (on_target / (shots + 0.1)).alias("shot_accuracy")]
+
+
+def expanding_stats_long() -> Column:
+    """One (stat, n_values, avg_value, std_value) struct per statistic, for ``inline``."""
+    items = []
+    for st in tables.STAT_NAMES:
+        n, mean, std = _stat_values(st)
+        items.append(F.struct(F.lit(st).alias("stat"), n.alias("n_values"), mean.alias("avg_value"),
+                              std.alias("std_value")))
+    return F.array(*items)
 
 
 # ---------------------------------------------------------------- the table
@@ -431,20 +455,19 @@ def feature_table(team_matches: DataFrame, standings: DataFrame, competitions: D
     feature, the statistics features when ``match_stats`` is given, and the
     final targets. Column order puts ``sos_difficulty`` after the pace
     features and the statistics last, so order-dependent pruning is stable.
+
+    All history features come from one running-state window and one as-of
+    attach, so the whole table costs a single sort per team-season.
     """
-    state = R.with_rules(history_state(team_matches, standings, competitions), competitions)
+    groups = list(GROUPS) + (["stats"] if match_stats is not None else [])
+    state = R.with_rules(history_state(team_matches, standings, competitions, groups, match_stats), competitions)
     sched = schedule_columns()
     cols = (cumulative_columns() + form_columns() + ewm_columns() + venue_columns() + goal_columns()
             + streak_columns() + sched[:4] + tier_columns() + interaction_columns() + pace_columns()
             + [sched[4]])
-    base = state.select(*ROW_KEY, *cols, *final_target_columns())
-    if match_stats is None:
-        return base
-    wide = stats_wide(expanding_stats(standings, team_matches, match_stats))
-    targets = ["target_final_points", "target_final_position"]
-    stat_cols = [c for c in wide.columns if c not in ROW_KEY]
-    joined = base.join(wide, ROW_KEY, "left")
-    return joined.select(*ROW_KEY, *[c for c in base.columns if c not in ROW_KEY + targets], *stat_cols, *targets)
+    if match_stats is not None:
+        cols += stats_columns()
+    return state.select(*ROW_KEY, *cols, *final_target_columns())
 
 
 def feature_names(df: DataFrame) -> list[str]:
@@ -455,7 +478,17 @@ def feature_names(df: DataFrame) -> list[str]:
 # ---------------------------------------------------------------- jobs
 
 def _inputs(spark: SparkSession, data_dir: str):
+    """Team-match rows and standings, each stored once in the checkpoint folder.
+
+    Both are read by several branches of a feature plan (the spine, the
+    opponent lookup, the statistics join). Cutting their lineage after one
+    (league, season)-partitioned build means each branch scans a stored
+    table instead of re-running cleaning and standings, and a lost executor
+    re-reads the checkpoint rather than recomputing the chain.
+    """
     tm, standings, comps = S.standings_from_tables(spark, data_dir)
+    tm = cut_lineage(S.by_league_season(tm))
+    standings = cut_lineage(S.build_standings(tm))
     return tm, standings, comps
 
 
@@ -531,9 +564,9 @@ def final_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expanding_match_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running mean and spread of each team's own statistics before every round."""
-    tm, standings, _ = _inputs(spark, data_dir)
-    stats = S.by_league_season(tables.match_stats(spark, data_dir))
-    return expanding_stats(standings, tm, stats)
+    tm, standings, comps = _inputs(spark, data_dir)
+    state = history_state(tm, standings, comps, ["stats"], tables.match_stats(spark, data_dir))
+    return state.select(*ROW_KEY, F.inline(expanding_stats_long()))
 
 
 def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,14 +42,27 @@ def round_totals(team_matches: DataFrame) -> DataFrame:
     )
 
 
-def standings_spine(totals: DataFrame) -> DataFrame:
-    """(league, season, team, gameweek) for every round from a team's first match
-    to the season's last round, played or not."""
-    first = totals.groupBy(*TEAM_KEY).agg(F.min("gameweek").alias("first_round"))
-    last = totals.groupBy(*KEY).agg(F.max("gameweek").alias("last_round"))
-    return first.join(last, KEY).select(
-        *TEAM_KEY, F.explode(F.sequence("first_round", "last_round")).alias("gameweek")
-    )
+def spine_rows(totals: DataFrame) -> DataFrame:
+    """Per-round totals spread onto the spine: every round from a team's first
+    match to its season's last round, with zero rows for rounds it sat out.
+
+    The team's first played round also emits one zero row for every later
+    round, so the spine needs no self-join: the whole plan stays one lineage
+    on one (league, season) partitioning.
+    """
+    counts = ["played", "won", "drawn", "lost", "goals_for", "goals_against", "points"]
+    marked = totals.withColumns({
+        "_first": F.min("gameweek").over(Window.partitionBy(*TEAM_KEY)),
+        "_last": F.max("gameweek").over(Window.partitionBy(*KEY)),
+    })
+    own = F.struct(F.col("gameweek").alias("_g"), F.lit(True).alias("_own"))
+    spread = F.when(
+        F.col("gameweek") == F.col("_first"),
+        F.transform(F.sequence("_first", "_last"), lambda x: F.struct(x.alias("_g"), (x == F.col("gameweek")).alias("_own"))),
+    ).otherwise(F.array(own))
+    rows = marked.select(*TEAM_KEY, *counts, F.inline(spread))
+    return rows.groupBy(*TEAM_KEY, F.col("_g").alias("gameweek")).agg(
+        *[F.sum(F.when(F.col("_own"), F.col(c)).otherwise(0)).alias(c) for c in counts])
 
 
 def build_standings(team_matches: DataFrame) -> DataFrame:
@@ -60,13 +73,12 @@ def build_standings(team_matches: DataFrame) -> DataFrame:
     1..n by points, goal difference and goals for (all descending), then team
     name, and are never shared. Running sums make this linear in rounds.
     """
-    totals = round_totals(by_league_season(team_matches))
-    rows = standings_spine(totals).join(totals, [*TEAM_KEY, "gameweek"], "left")
+    rows = spine_rows(round_totals(by_league_season(team_matches)))
     running = Window.partitionBy(*TEAM_KEY).orderBy("gameweek").rowsBetween(Window.unboundedPreceding, 0)
     counts = ["played", "won", "drawn", "lost", "goals_for", "goals_against", "points"]
     cum = rows.select(
         *TEAM_KEY, "gameweek",
-        *[F.coalesce(F.sum(c).over(running), F.lit(0)).cast("int").alias(c) for c in counts],
+        *[F.sum(c).over(running).cast("int").alias(c) for c in counts],
     ).withColumn("goal_difference", (F.col("goals_for") - F.col("goals_against")).cast("int"))
     table_order = Window.partitionBy(*KEY, "gameweek").orderBy(
         F.desc("points"), F.desc("goal_difference"), F.desc("goals_for"), F.asc("team")
