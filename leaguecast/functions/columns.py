@@ -40,3 +40,29 @@ def pearson(x: Column, y: Column) -> Column:
     """Pearson r over rows where both are non-null; null with under two rows or zero variance."""
     r = pearson_from_moments(F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x))
     return F.when(F.regr_count(y, x) >= 2, r)
+
+
+def long_form(df, columns, keep=(), name: str = "column_name", value: str = "value", cast: str | None = None):
+    """One row per input row and listed column: ``keep`` columns, the column
+    name and its value (cast to ``cast`` when given), in one narrow projection."""
+    items = F.array(*[
+        F.struct(F.lit(c).alias(name), (F.col(c).cast(cast) if cast else F.col(c)).alias(value)) for c in columns
+    ])
+    return df.select(*keep, F.inline(items))
+
+
+def combine_single_rows(*frames):
+    """Put several one-row aggregates side by side as one row.
+
+    Each frame has one row and its own columns; the rows are unioned with the
+    other frames' columns as nulls and folded with ``max``, which avoids a
+    Cartesian join while staying lazy.
+    """
+    first, *rest = frames
+    merged = first
+    for f in rest:
+        merged = merged.unionByName(f, allowMissingColumns=True)
+    names = []
+    for f in frames:
+        names += [c for c in f.columns if c not in names]
+    return merged.agg(*[F.max(c).alias(c) for c in names])
