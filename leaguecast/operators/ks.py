@@ -19,9 +19,11 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     """Asymptotic two-sided p-value: 2·Σ(−1)^(k−1)·exp(−2k²λ²), λ = D·√(nm/(n+m));
     1 when λ < 0.2, where the series has not converged."""
     lam = d * F.sqrt(n * m / (n + m))
-    series = F.lit(0.0)
-    for k in range(1, terms + 1):
-        series = series + F.lit(float((-1) ** (k - 1))) * F.exp(F.lit(-2.0 * k * k) * lam * lam)
+    # The series as one higher-order aggregate, so the generated code stays small.
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(terms)), F.lit(0.0),
+        lambda acc, k: acc + F.when(k % 2 == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
+        * F.exp(F.lit(-2.0) * k * k * lam * lam))
     p = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(2.0) * series))
     return F.when(lam < 0.2, F.lit(1.0)).otherwise(p)
 

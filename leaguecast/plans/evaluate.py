@@ -170,10 +170,10 @@ def generalization_gap(metrics: DataFrame, r2_limit: float = R2_LIMIT, mae_limit
 
 def naive_model_comparison(pairs: DataFrame, targets: DataFrame, splits: DataFrame) -> DataFrame:
     """Validation MAE of each model beside always predicting the train mean of final points."""
+    # The naive model is one fitted number, the train mean; it enters the scoring pass as a literal.
     train_mean = SP.with_split(targets, splits).filter(F.col("split") == "train").agg(
-        F.avg("target_final_points").alias("_naive"))
-    # The train mean is a single-row aggregate, so broadcasting it is bounded.
-    val = pairs.filter(F.col("split") == "val").join(F.broadcast(train_mean), F.lit(True), "left")
+        F.avg("target_final_points")).first()[0]
+    val = pairs.filter(F.col("split") == "val").withColumn("_naive", F.lit(train_mean).cast("double"))
     out = val.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("model_mae"),
