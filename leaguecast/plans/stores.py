@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leaguecast.functions.columns import combine_single_rows
+from leaguecast.plans import checks as C
+from leaguecast.plans import drift as D
 from leaguecast.plans import features as FE
 from leaguecast.plans import forecast as FC
 from leaguecast.plans import prepare as PR
@@ -76,6 +79,38 @@ def read_season_csvs(spark: SparkSession, folder: str, stat_columns=tables.STAT_
     return out
 
 
+def write_splits(prepared: DataFrame, path: str) -> None:
+    """Store prepared rows partitioned by split."""
+    prepared.write.mode("overwrite").partitionBy("split").parquet(path)
+
+
+def read_split(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
+    """Prepared rows of one split (all when ``split`` is None); the split filter prunes
+    folders, so only that split's files are read."""
+    df = spark.read.parquet(path)
+    return df.filter(F.col("split") == split) if split else df
+
+
+def split_audit(rows: DataFrame) -> DataFrame:
+    """One nested record: per split, leakage counts, label statistics with the mean gap
+    and its grade, and size, share and seasons. Each part has one row per split, so
+    folding each into one array and combining the three rows stays tiny."""
+    leak = SP.split_leakage(rows).agg(F.sort_array(F.collect_list(F.struct(
+        "split", "rows", "duplicate_keys", "shared_seasons", "shared_keys", "leak"))).alias("leakage"))
+    shift = SP.label_shift(rows).agg(F.sort_array(F.collect_list(F.struct(
+        "split", "label_count", "label_mean", "label_std", "mean_gap", "grade"))).alias("label_shift"))
+    size = SP.split_summary(rows).agg(F.sort_array(F.collect_list(F.struct(
+        "split", "rows", "share_pct", "seasons"))).alias("sizes"))
+    return combine_single_rows(leak, shift, size)
+
+
+def write_reports(reports: dict[str, DataFrame], audit: DataFrame, path: str) -> None:
+    """Each report as CSV with a header in its own folder, and the audit as one JSON record."""
+    for name, df in reports.items():
+        df.coalesce(1).write.mode("overwrite").option("header", "true").csv(os.path.join(path, name))
+    audit.coalesce(1).write.mode("overwrite").json(os.path.join(path, "split_audit"))
+
+
 # ---------------------------------------------------------------- distribution reports
 
 def equal_width_histograms(named: dict[str, DataFrame], bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -144,6 +179,25 @@ def scaling_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.scaling_audit(prepared, prep.features)
 
 
+def split_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared splits as read back from a store partitioned by split."""
+    prepared, _ = PR.prepared_from_tables(spark, data_dir)
+    path = new_folder(spark, "split-store")
+    write_splits(prepared, path)
+    return read_split(spark, path).select(*prepared.columns)
+
+
+def report_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the drift, moment and correlation reports as CSV and the split audit as
+    JSON, and return the audit record as read back."""
+    rows = C.rates_with_targets(spark, data_dir)
+    audit = split_audit(SP._rows(spark, data_dir, with_targets=True))
+    path = new_folder(spark, "reports")
+    write_reports({"ks_drift": D.ks_drift(rows), "moment_shift": D.moment_shift(rows),
+                   "correlation_shift": D.correlation_shift(rows)}, audit, path)
+    return spark.read.schema(audit.schema).json(os.path.join(path, "split_audit"))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 SPLIT_ROUNDS_SQL = f"""

@@ -47,3 +47,25 @@ def test_season_csvs_read_back_with_differing_headers(spark, small_dir):
         part.write.option("header", "true").csv(os.path.join(folder, f"season={season}"))
     back = ST.read_season_csvs(spark, folder).select(*stats.columns)
     _same_rows(back, stats.filter(stats.season.isin("2021-2022", "2022-2023")))
+
+
+def test_split_store_round_trip_and_pruned_read(spark, small_dir):
+    from leaguecast.plans import prepare as PR
+    prepared, _ = PR.prepared_from_tables(spark, small_dir)
+    path = os.path.join(tempfile.mkdtemp(prefix="split-test-"), "splits")
+    ST.write_splits(prepared, path)
+    _same_rows(ST.read_split(spark, path).select(*prepared.columns), prepared)
+    train = ST.read_split(spark, path, "train")
+    plan = train._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "train" in plan
+    assert {r.split for r in train.select("split").distinct().collect()} == {"train"}
+
+
+def test_report_store_writes_reports_and_audit(spark, small_dir):
+    from leaguecast.plans import splits as SP
+    audit = ST.report_store_job(spark, small_dir).collect()
+    assert len(audit) == 1
+    sizes = {r.split: r.rows for r in audit[0].sizes}
+    expected = {r.split: r.rows for r in SP.split_summary_job(spark, small_dir).collect()}
+    assert sizes == expected
+    assert all(not r.leak for r in audit[0].leakage)
