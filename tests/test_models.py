@@ -84,3 +84,14 @@ def test_permutation_importance_finds_the_signal(spark, synthetic):
     model = M.fit(M.ModelSpec("ridge", "linear", {"alpha": 1.0, "l1_ratio": 0.0}), M.assemble(df, ["f0", "f1"]))
     scores = dict(M.permutation_importance(model, df.withColumn("team", F.concat(F.lit("t"), F.monotonically_increasing_id().cast("string"))), ["f0", "f1"], buckets=4))
     assert scores["f0"] > scores["f1"] > 0
+
+
+def test_tuning_gain_on_fixed_scores(spark):
+    # Made-up validation scores of two baselines and their tuned versions.
+    rows = [("baseline", "ridge", "val", 5.0), ("tuned", "ridge", "val", 4.5), ("baseline", "lasso", "val", 6.0),
+            ("tuned", "lasso", "val", 6.3), ("baseline", "random_forest", "val", 4.0), ("tuned", "ridge", "train", 1.0)]
+    table = spark.createDataFrame(rows, "phase string, model_name string, split string, mae double")
+    got = {r.model_name: (r.gain, r.gain_pct) for r in M.tuning_gain(table).collect()}
+    assert set(got) == {"ridge", "lasso"}
+    assert got["ridge"][0] == pytest.approx(0.5) and got["ridge"][1] == pytest.approx(10.0)
+    assert got["lasso"][0] == pytest.approx(-0.3) and got["lasso"][1] == pytest.approx(-5.0)
