@@ -180,6 +180,12 @@ def prepare_training_splits_job(spark: SparkSession, data_dir: str) -> DataFrame
     return prepared_from_tables(spark, data_dir)[0]
 
 
+def preparation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate feature: kept or dropped, why, its correlated partner, and the
+    fitted fill, centre and scale of kept ones."""
+    return prepared_from_tables(spark, data_dir)[1].report(spark)
+
+
 def pace_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings rows from round 10 with the pace projection, the final points and the split."""
     _, standings, comps = FE._inputs(spark, data_dir)

@@ -95,3 +95,15 @@ def test_tuning_gain_on_fixed_scores(spark):
     assert set(got) == {"ridge", "lasso"}
     assert got["ridge"][0] == pytest.approx(0.5) and got["ridge"][1] == pytest.approx(10.0)
     assert got["lasso"][0] == pytest.approx(-0.3) and got["lasso"][1] == pytest.approx(-5.0)
+
+
+def test_preparation_report_accounts_for_every_candidate(spark, small_dir):
+    from leaguecast.plans import features as FE
+    from leaguecast.plans import prepare as PR
+    rows = PR.preparation_report_job(spark, small_dir).collect()
+    cands = PR.candidate_features(FE.build_feature_table_job(spark, small_dir))
+    assert sorted(r.feature for r in rows) == sorted(cands)
+    kept = [r for r in rows if r.kept]
+    assert kept and all(r.scale > 0 and r.reason is None for r in kept)
+    names = {r.feature for r in rows}
+    assert all(r.partner in names for r in rows if r.reason == "correlated")
