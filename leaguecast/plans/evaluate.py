@@ -62,10 +62,15 @@ def residual_summary(pairs: DataFrame) -> DataFrame:
     res = pairs.select("model_name", (F.col("actual") - F.col("predicted")).alias("r"))
     moments = res.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("n"), F.avg("r").alias("mean_residual"), F.stddev_samp("r").alias("std_residual"))
-    med = exact_quantiles(res, ["model_name"], "r", {"median_residual": 0.5}).drop("n")
-    absq = exact_quantiles(res.select("model_name", F.abs("r").alias("a")), ["model_name"], "a",
-                           {"median_abs_error": 0.5, "p95_abs_error": 0.95}).drop("n")
-    return moments.join(med, "model_name").join(absq, "model_name").select(
+    # Residuals and absolute errors share one exact-quantile pass, keyed by (model, measure).
+    both = res.select("model_name", F.inline(F.array(
+        F.struct(F.lit("residual").alias("measure"), F.col("r").alias("v")),
+        F.struct(F.lit("abs_error").alias("measure"), F.abs("r").alias("v")))))
+    q = exact_quantiles(both, ["model_name", "measure"], "v", {"q50": 0.5, "q95": 0.95}).groupBy("model_name").agg(
+        F.max(F.when(F.col("measure") == "residual", F.col("q50"))).alias("median_residual"),
+        F.max(F.when(F.col("measure") == "abs_error", F.col("q50"))).alias("median_abs_error"),
+        F.max(F.when(F.col("measure") == "abs_error", F.col("q95"))).alias("p95_abs_error"))
+    return moments.join(q, "model_name").select(
         "model_name", "n", "mean_residual", "median_residual", "std_residual", "median_abs_error", "p95_abs_error")
 
 
