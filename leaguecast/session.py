@@ -10,38 +10,49 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "leaguecast") -> SparkSession:
-    """A session with adaptive execution on, UTC time and the web UI off."""
-    return (
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "leaguecast") -> SparkSession:
+    """A session with adaptive execution on, UTC time and the web UI off.
+
+    Local sessions start shuffles with 8 partitions; a cluster keeps its own
+    setting unless ``shuffle_partitions`` is given.
+    """
+    if shuffle_partitions is None and master.startswith("local["):
+        shuffle_partitions = 8
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", os.environ.get("LEAGUECAST_DRIVER_MEMORY", "8g"))
-        .getOrCreate()
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables: the context's checkpoint folder.
 
-    When the setting is absent (a local session, as in tests) a fresh folder
-    is created and registered, so lineage cuts still have somewhere to go.
+    That is the folder the cluster names in ``spark.checkpoint.dir`` or one set
+    through ``setCheckpointDir``. A local session without either gets a fresh
+    folder; a cluster session without either is an error, because executors
+    could not share a folder made here.
     """
-    current = spark.conf.get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
     if current:
-        spark.sparkContext.setCheckpointDir(current)
         return current
-    folder = tempfile.mkdtemp(prefix="leaguecast-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    named = spark.conf.get(CHECKPOINT_KEY, None)
+    if not named and not context.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
+    context.setCheckpointDir(named or tempfile.mkdtemp(prefix="leaguecast-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def cut_lineage(df):
