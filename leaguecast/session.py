@@ -49,7 +49,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     named = spark.conf.get(CHECKPOINT_KEY, None)
-    if not named and not context.master.startswith("local"):
+    if not named and not context.master.startswith(("local[", "local-")) and context.master != "local":
         raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
     context.setCheckpointDir(named or tempfile.mkdtemp(prefix="leaguecast-ckpt-"))
     return context.getCheckpointDir()
