@@ -75,14 +75,13 @@ def fit_toxicity(labelled: DataFrame) -> FactorizationMachine:
     rows = sample.mapInArrow(distinct_terms, "toxic int, terms array<int>").toArrow()
     toxic = rows["toxic"].to_numpy().astype(np.float64)
     lists = rows["terms"].combine_chunks()
-    terms = lists.flatten().to_numpy() if len(rows) else np.zeros(0, np.int64)
-    return _fit(np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy()), terms, toxic)
+    return _fit(lists.value_lengths().to_numpy(), lists.flatten().to_numpy(), toxic)
 
 
-def _fit(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray) -> FactorizationMachine:
+def _fit(n_terms: np.ndarray, terms: np.ndarray, toxic: np.ndarray) -> FactorizationMachine:
     """Choose the terms that tell most about the label, and fit their weights with Adam."""
     size = 1 << TERM_BITS
-    seen, hits = np.bincount(terms, minlength=size), np.bincount(terms, toxic[rows], size)
+    seen, hits = np.bincount(terms, minlength=size), np.bincount(terms[np.repeat(toxic > 0, n_terms)], minlength=size)
     share = toxic.mean() if len(toxic) else 0.5
     telling = (hits - seen * share) ** 2 / np.maximum(seen, 1)
     telling[seen < 3] = 0
@@ -91,8 +90,8 @@ def _fit(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray) -> Factorizatio
     slots[chosen] = np.arange(TERMS)
 
     x = np.zeros((len(toxic), TERMS + 1), np.float32)
-    x[rows, slots[terms]] = 1
-    x[:, TERMS] = 0
+    used = np.flatnonzero(slots[terms] < TERMS)
+    x[np.searchsorted(np.cumsum(n_terms), used, "right"), slots[terms[used]]] = 1
     rng = np.random.default_rng(5)
     share = np.clip(share, 0.001, 0.999)
     weights = [np.array([np.log(share / (1 - share))]), np.zeros(TERMS + 1), rng.normal(0, 0.01, (TERMS + 1, FACTORS))]
