@@ -29,9 +29,10 @@ from leaguecast.session import cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Two documents of similarity 0.8 share a sketch of 4 shingles with probability 0.41, so none of 16 with 0.0002.
-SKETCHES = 16
+#: Two documents of similarity 0.8 share a sketch of 4 shingles with probability 0.41, so fewer than 2 of 20 with 0.0004.
+SKETCHES = 20
 SKETCH_SHINGLES = 4
+SHARED_SKETCHES = 2
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -71,7 +72,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     Two documents at ``least`` differ by a known number of shingles at most, so
     only pairs of places within that band can be part of the alignment.
     """
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    _, at_a, at_b = np.intersect1d(a, b, return_indices=True)
     both = len(a) + len(b)
     if not len(at_a) or len(at_a) < least * (both - len(at_a)):
         return 0.0
@@ -113,14 +114,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = pa.array([labelled_shingles(words).tobytes() for _, words in _documents(batch)], pa.binary())
+        words = pa.array([labelled_shingles(words).astype(np.uint32).tobytes() for _, words in _documents(batch)], pa.binary())
         yield pa.RecordBatch.from_arrays([batch["node"], words], ["node", "shingles"])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = zip(batch["a_shingles"], batch["b_shingles"])
-        fine = [aligned_similarity(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair)) > 0 for pair in pairs]
+        fine = [aligned_similarity(*(np.frombuffer(x.as_buffer(), np.uint32) for x in pair)) > 0 for pair in pairs]
         yield batch.select(["a", "b"]).filter(pa.array(fine, pa.bool_()))
 
 
@@ -138,18 +139,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     # One row for each different text that shares a sketch with another one.
     texts = marks.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("at"), F.min("sketches").alias("sketches"))
-    bands = texts.select("node", "at", F.explode("sketches").alias("sketch"))
+    bands = texts.select("node", F.explode("sketches").alias("sketch"))
     shared = bands.groupBy("sketch").agg(F.count("*").alias("members")).where("members > 1")
     shared = cut_lineage(bands.join(shared, "sketch"))
-    central = shared.groupBy("node").agg(F.sum("members").alias("weight"), F.min("at").alias("at"))
+    central = shared.groupBy("node").agg(F.sum("members").alias("weight"), F.count("*").alias("n")).where(F.col("n") >= SHARED_SKETCHES)
     members = cut_lineage(shared.select("sketch", "node").join(central.select("node", "weight"), "node"))
+    central = cut_lineage(texts.join(central.select("node"), "node", "left_semi"))
 
     packed = identified(docs)
     same = packed["doc_id"].eqNullSafe(central["at.doc_id"]) & (packed["text_key"] == central["at.text_key"])
     found = packed.join(central.hint("shuffle_hash"), same).select("node", "text")
     shingles = cut_lineage(found.mapInArrow(_word_lists, "node binary, shingles binary"))
 
-    links = _links(members, shingles)
+    links = _links(members, central, shingles)
     named = marks.join(connected_components(links), "node", "left").withColumn("class", F.coalesce("component", "node"))
     named = named.withColumn("rank", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))
     groups = named.groupBy("class").agg(F.min("rank").alias("best"), F.count("*").alias("group_size"))
@@ -157,7 +159,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return named.join(groups, "class").select("doc_id", "text_key", F.col("best.doc_id").alias("group_id"), "group_size", kept)
 
 
-def _links(members: DataFrame, shingles: DataFrame) -> DataFrame:
+def _links(members: DataFrame, sketches: DataFrame, shingles: DataFrame) -> DataFrame:
     """Verified links (``a``, ``b``) that hold together all near duplicates which share a sketch.
 
     Each round compares the members of every sketch with its most central one
@@ -170,9 +172,11 @@ def _links(members: DataFrame, shingles: DataFrame) -> DataFrame:
         turn = open_members.groupBy("sketch").agg(F.max(F.struct("weight", "node", "class")).alias("top"), F.count("*").alias("n")).where("n > 1")
         turns = open_members.join(turn, "sketch")
         pairs = turns.where("class <> top.class").select(F.col("node").alias("a"), F.col("top.node").alias("b")).distinct()
-        first = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("a_shingles"))
-        second = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("b_shingles"))
-        new = cut_lineage(pairs.join(first, "a").join(second, "b").mapInArrow(_aligned, "a binary, b binary"))
+        side = lambda table, name: table.select(F.col("node").alias(name), F.col(table.columns[-1]).alias(f"{name}_shingles"))
+        both = pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b")
+        alike = F.filter(F.zip_with("a_shingles", "b_shingles", lambda x, y: x == y), lambda same: same)
+        pairs = cut_lineage(both.where(F.size(alike) >= SHARED_SKETCHES).select("a", "b"))
+        new = cut_lineage(pairs.join(side(shingles, "a"), "a").join(side(shingles, "b"), "b").mapInArrow(_aligned, "a binary, b binary"))
         links = new if links is None else links.unionByName(new)
         if new.isEmpty():
             return links
