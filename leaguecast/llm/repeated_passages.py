@@ -127,7 +127,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     unlike = entries.groupBy("core").count().where("count > 1")
     parts = entries.join(unlike, "core", "left_semi").groupBy("at.doc").agg(F.collect_list(F.struct("at.first", "at.n")).alias("parts"))
 
-    windows = cut_lineage(texts.join(parts.hint("shuffle_hash"), "doc").select("doc", "text", "parts").mapInArrow(_windows, "doc long, window long, first long"))
+    # Both joins ask for the same columns of the texts, so the texts are shuffled once.
+    listed = texts.join(parts.hint("shuffle_hash"), "doc").select("doc", "doc_id", "text", "parts")
+    windows = listed.mapInArrow(_windows, "doc long, window long, first long")
     again = windows.join(windows.groupBy("window").count().where("count > 1"), "window", "left_semi")
     covered = settled.select("doc", "first", "n").unionByName(again.select("doc", "first", F.lit(1).cast("long").alias("n")))
     ranges = covered.groupBy("doc").agg(F.collect_set(F.struct(F.col("first").alias("start"), (F.col("first") + F.col("n") + SPAN - 1).alias("end"))).alias("ranges"))
