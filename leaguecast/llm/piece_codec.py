@@ -28,6 +28,8 @@ from leaguecast.llm.words import row_slices, text_bytes
 
 UNIGRAM = 1
 ROWS_AT_ONCE = 50_000
+#: Bytes of text encoded and decoded together; larger slices repeat fewer words and take more memory.
+SLICE = 4 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -242,7 +244,7 @@ def round_trip(docs: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(path)
         for batch in batches:
-            for row, end in row_slices(text_bytes(batch["text"])[1], 8 << 20):
+            for row, end in row_slices(text_bytes(batch["text"])[1], SLICE):
                 ids, bounds = model.encode(batch["text"].slice(row, end - row).to_pylist())
                 pieces = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
                 texts = pa.array(model.decode(ids, bounds), pa.string())
