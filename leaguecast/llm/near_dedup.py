@@ -120,7 +120,7 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch["a_shingles"], batch["b_shingles"])
+        pairs = zip(batch["a_hashes"], batch["b_hashes"])
         fine = [aligned_similarity(*(np.frombuffer(x.as_buffer(), np.uint32) for x in pair)) > 0 for pair in pairs]
         yield batch.select(["a", "b"]).filter(pa.array(fine, pa.bool_()))
 
@@ -163,26 +163,26 @@ def _links(members: DataFrame, sketches: DataFrame, shingles: DataFrame) -> Data
     """Verified links (``a``, ``b``) that hold together all near duplicates which share a sketch.
 
     Each round compares the members of every sketch with its most central one
-    that had no turn yet, as far as the two are not in one group already. The
-    rounds end when a whole round adds no link; pairs never grow with the
-    square of a group.
+    that had no turn yet, and those alike join its side. Members of the same
+    side are not compared again. The rounds end when a whole round adds no
+    link; pairs never grow with the square of a group.
     """
-    links, open_members = None, members.withColumn("class", F.col("node"))
+    links, members = None, members.withColumn("side", F.col("node"))
+    listed = lambda table, name: table.select(F.col("node").alias(name), F.col(table.columns[-1]).alias(f"{name}_hashes"))
     while True:
-        turn = open_members.groupBy("sketch").agg(F.max(F.struct("weight", "node", "class")).alias("top"), F.count("*").alias("n")).where("n > 1")
-        turns = open_members.join(turn, "sketch")
-        pairs = turns.where("class <> top.class").select(F.col("node").alias("a"), F.col("top.node").alias("b")).distinct()
-        side = lambda table, name: table.select(F.col("node").alias(name), F.col(table.columns[-1]).alias(f"{name}_shingles"))
-        both = pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b")
-        alike = F.filter(F.zip_with("a_shingles", "b_shingles", lambda x, y: x == y), lambda same: same)
-        pairs = cut_lineage(both.where(F.size(alike) >= SHARED_SKETCHES).select("a", "b"))
-        new = cut_lineage(pairs.join(side(shingles, "a"), "a").join(side(shingles, "b"), "b").mapInArrow(_aligned, "a binary, b binary"))
-        links = new if links is None else links.unionByName(new)
+        turn = members.groupBy("sketch").agg(F.max(F.struct("weight", "node", "side")).alias("top"), F.count("*").alias("n")).where("n > 1")
+        turns = members.join(turn, "sketch").where("node <> top.node")
+        pairs = turns.where("side <> top.side").select(F.col("node").alias("a"), F.col("top.node").alias("b")).distinct()
+        both = pairs.join(listed(sketches, "a"), "a").join(listed(sketches, "b"), "b")
+        alike = F.filter(F.zip_with("a_hashes", "b_hashes", lambda x, y: x == y), lambda same: same)
+        pairs = both.where(F.size(alike) >= SHARED_SKETCHES).select("a", "b")
+        new = cut_lineage(pairs.join(listed(shingles, "a"), "a").join(listed(shingles, "b"), "b").mapInArrow(_aligned, "a binary, b binary"))
         if new.isEmpty():
-            return links
-        classes = connected_components(links)
-        left = turns.where("node <> top.node").select("sketch", "node", "weight")
-        open_members = cut_lineage(left.join(classes, "node", "left").select("sketch", "node", "weight", F.coalesce("component", "node").alias("class")))
+            return new if links is None else links
+        links = new if links is None else links.unionByName(new)
+        joined = turns.join(new, (turns["node"] == new["a"]) & (turns["top.node"] == new["b"]), "left")
+        side = F.when(F.col("a").isNull(), F.col("side")).otherwise(F.col("top.side"))
+        members = cut_lineage(joined.select("sketch", "node", "weight", side.alias("side")))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
