@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguecast.llm.documents import read_table
-from leaguecast.llm.words import hashed_words, mixed
+from leaguecast.llm.words import hashed_words, mixed, packed_texts
 
 SIMILARITY = 0.8
 RECALL = 0.99
@@ -188,16 +188,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item, all columns unchanged."""
     for items in benchmark_blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(items)
-        packed = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+        packed = docs.select(F.struct("*").alias("doc"))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(len(batch), bool)
-                for doc, *_ in _matches(batch["text"], shared.value):
+                for doc, *_ in _matches(packed_texts(batch), shared.value):
                     clean[doc] = False
-                yield batch.select(["doc"]).filter(pa.array(clean))
+                yield batch.filter(pa.array(clean))
 
-        docs = packed.mapInArrow(run, packed.select("doc").schema).select("doc.*")
+        docs = packed.mapInArrow(run, packed.schema).select("doc.*")
     return docs
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguecast.llm.documents import read_table
-from leaguecast.llm.words import hashed_words
+from leaguecast.llm.words import hashed_words, packed_texts
 
 #: Training uses at most this many labelled documents, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 20_000
@@ -117,11 +117,11 @@ def _fit(n_terms: np.ndarray, terms: np.ndarray, toxic: np.ndarray) -> Factoriza
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """``docs`` packed in column ``doc``, with the ``score`` of each whole text. Null texts count as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    packed = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    packed = docs.select(F.struct("*").alias("doc"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.score(rows, terms, n) for _, n, rows, terms in text_terms(batch["text"])]
+            scores = [shared.value.score(rows, terms, n) for _, n, rows, terms in text_terms(packed_texts(batch))]
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(np.concatenate(scores or [[]]), pa.float64())], ["doc", "score"])
 
     return packed.mapInArrow(run, packed.select("doc", F.lit(0.0).alias("score")).schema)

@@ -1,7 +1,7 @@
 """Hashes of all words of a text column, computed on Arrow's own buffers.
 
 A word is a run of letters, digits and non-ASCII characters, in lower case.
-Work is cut into slices of a few MB, so memory does not follow the batch size.
+Work is cut into slices of half a MB, so memory does not follow the batch size.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 _rng = np.random.default_rng(20)
 _VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _POWER = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, np.uint64))
@@ -44,6 +44,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), bounds
 
 
+def packed_texts(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of documents that are packed whole in column ``doc``; null counts as empty."""
+    return pc.fill_null(pc.struct_field(batch["doc"], "text"), "")
+
+
 def row_slices(bounds: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``limit`` bytes each, or of one row."""
     row = 0
@@ -55,10 +60,9 @@ def row_slices(bounds: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[i
 
 def hashed_words(texts: pa.Array, prefixes: tuple[int, ...] = ()) -> Iterator[Words]:
     """Word hashes of a string column, and hashes of the first bytes of each word for each length in ``prefixes``."""
-    data, bounds = text_bytes(pc.utf8_lower(texts))
-    for row, end in row_slices(bounds):
-        own = bounds[row : end + 1] - bounds[row]
-        folded = _KEPT[data[bounds[row] : bounds[end]]]
+    for row, end in row_slices(text_bytes(texts)[1]):
+        data, own = text_bytes(pc.utf8_lower(texts.slice(row, end - row)))
+        folded, own = _KEPT[data[own[0] : own[-1]]], own - own[0]
         inside = folded != 0
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
