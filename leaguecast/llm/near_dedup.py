@@ -3,8 +3,9 @@
 Shingles of five words are labelled with their occurrence in the document. Each
 sketch takes the few labelled shingles with the smallest hashes and keeps them
 in text order, so documents share a sketch if they share text in one order, not
-just a set of words. Documents that share a sketch are compared with the most
-central one among them by aligning their shingles.
+just a set of words. Documents that share a sketch, or a pair of sketches,
+are compared with the most and the least central one among them by
+aligning their shingles.
 
 Similarity is the number of shingles aligned in order, divided by the number of
 different ones in both; 0.8 and more makes a link, and linked documents form a
@@ -33,6 +34,8 @@ SIMILARITY = 0.8
 SKETCHES = 20
 SKETCH_SHINGLES = 4
 SHARED_SKETCHES = 2
+#: Sketches are also taken in pairs this far apart, which parts large groups into smaller ones of more alike documents.
+JOINT_STEPS = (1, 7)
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -139,7 +142,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     # One row for each different text that shares a sketch with another one.
     texts = marks.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("at"), F.min("sketches").alias("sketches"))
-    bands = texts.select("node", F.explode("sketches").alias("sketch"))
+    joint = lambda step: F.transform("sketches", lambda x, k: F.xxhash64(x, F.element_at("sketches", (k + step) % SKETCHES + 1), k, F.lit(step)))
+    bands = texts.select("node", F.explode(F.concat("sketches", *map(joint, JOINT_STEPS))).alias("sketch"))
     shared = bands.groupBy("sketch").agg(F.count("*").alias("members")).where("members > 1")
     shared = cut_lineage(bands.join(shared, "sketch"))
     central = shared.groupBy("node").agg(F.sum("members").alias("weight"), F.count("*").alias("n")).where(F.col("n") >= SHARED_SKETCHES)
@@ -160,29 +164,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, sketches: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Verified links (``a``, ``b``) that hold together all near duplicates which share a sketch.
+    """Verified links (``a``, ``b``) between documents that share a sketch or a pair of sketches.
 
-    Each round compares the members of every sketch with its most central one
-    that had no turn yet, and those alike join its side. Members of the same
-    side are not compared again. The rounds end when a whole round adds no
-    link; pairs never grow with the square of a group.
+    Of each set of sharers, all are compared with its most and its least
+    central member, so pairs grow with the number of documents and never with
+    the square of a group.
     """
-    links, members = None, members.withColumn("side", F.col("node"))
     listed = lambda table, name: table.select(F.col("node").alias(name), F.col(table.columns[-1]).alias(f"{name}_hashes"))
-    while True:
-        turn = members.groupBy("sketch").agg(F.max(F.struct("weight", "node", "side")).alias("top"), F.count("*").alias("n")).where("n > 1")
-        turns = members.join(turn, "sketch").where("node <> top.node")
-        pairs = turns.where("side <> top.side").select(F.col("node").alias("a"), F.col("top.node").alias("b")).distinct()
-        both = pairs.join(listed(sketches, "a"), "a").join(listed(sketches, "b"), "b")
-        alike = F.filter(F.zip_with("a_hashes", "b_hashes", lambda x, y: x == y), lambda same: same)
-        pairs = both.where(F.size(alike) >= SHARED_SKETCHES).select("a", "b")
-        new = cut_lineage(pairs.join(listed(shingles, "a"), "a").join(listed(shingles, "b"), "b").mapInArrow(_aligned, "a binary, b binary"))
-        if new.isEmpty():
-            return new if links is None else links
-        links = new if links is None else links.unionByName(new)
-        joined = turns.join(new, (turns["node"] == new["a"]) & (turns["top.node"] == new["b"]), "left")
-        side = F.when(F.col("a").isNull(), F.col("side")).otherwise(F.col("top.side"))
-        members = cut_lineage(joined.select("sketch", "node", "weight", side.alias("side")))
+    rank = F.struct("weight", "node")
+    ends = members.groupBy("sketch").agg(F.array(F.max(rank), F.min(rank)).alias("ends"))
+    pairs = members.join(ends, "sketch").select(F.col("node").alias("a"), F.explode("ends.node").alias("b")).where("a <> b")
+    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    both = pairs.join(listed(sketches, "a"), "a").join(listed(sketches, "b"), "b")
+    alike = F.filter(F.zip_with("a_hashes", "b_hashes", lambda x, y: x == y), lambda same: same)
+    pairs = cut_lineage(both.where(F.size(alike) >= SHARED_SKETCHES).select("a", "b"))
+    return cut_lineage(pairs.join(listed(shingles, "a"), "a").join(listed(shingles, "b"), "b").mapInArrow(_aligned, "a binary, b binary"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
