@@ -18,21 +18,21 @@ from leaguecast.llm.url_filter import LOWER, UPPER
 
 #: Label, keyword that the text must contain, and the licence's names as patterns over lower-case words.
 LICENCES = (
-    ("agpl-3", "affero", "gnu affero general public license(?: version| v)? 3(?: 0)?"),
+    ("agpl-3", "affero", "gnu affero general public license(?: version| v)? v?3(?: 0)?"),
     ("agpl-3", "agpl", "agpl(?: version| v)? ?3(?: 0)?"),
-    ("lgpl-2.1", "lesser", "gnu lesser general public license(?: version| v)? 2 1"),
-    ("lgpl-3", "lesser", "gnu lesser general public license(?: version| v)? 3(?: 0)?"),
+    ("lgpl-2.1", "lesser", "gnu lesser general public license(?: version| v)? v?2 1"),
+    ("lgpl-3", "lesser", "gnu lesser general public license(?: version| v)? v?3(?: 0)?"),
     ("lgpl", "lesser", "gnu lesser general public license"),
     ("lgpl", "lgpl", "lgpl(?: v?[23](?: [01])?)?"),
-    ("gpl-2", "general", "gnu general public license(?: version| v)? 2(?: 0)?"),
-    ("gpl-3", "general", "gnu general public license(?: version| v)? 3(?: 0)?"),
+    ("gpl-2", "general", "gnu general public license(?: version| v)? v?2(?: 0)?"),
+    ("gpl-3", "general", "gnu general public license(?: version| v)? v?3(?: 0)?"),
     ("gpl", "general", "gnu general public license"),
     ("gpl-2", "gpl", "gpl(?: version)? v?2(?: 0)?"),
     ("gpl-3", "gpl", "gpl(?: version)? v?3(?: 0)?"),
     ("gpl", "gpl", "gnu gpl"),
-    ("apache-2", "apache", "apache(?: software)? license(?: version| v)? ?2(?: 0)?"),
+    ("apache-2", "apache", "apache(?: software)? license(?: version| v)?(?: v?)?2(?: 0)?"),
     ("apache-2", "apache", "apache 2(?: 0)?(?: license)?"),
-    ("apache-1.1", "apache", "apache(?: software)? license(?: version| v)? ?1 1"),
+    ("apache-1.1", "apache", "apache(?: software)? license(?: version| v)?(?: v?)?1 1"),
     ("mit", "mit", "mit license"),
     ("mit", "expat", "expat license"),
     ("x11", "x11", "x11 license"),
@@ -41,14 +41,14 @@ LICENCES = (
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd) license"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd) license"),
     ("bsd", "bsd", "bsd license"),
-    ("mpl-1.1", "mozilla", "mozilla public license(?: version| v)? 1 1"),
-    ("mpl-2", "mozilla", "mozilla public license(?: version| v)? 2(?: 0)?"),
-    ("epl-1", "eclipse", "eclipse public license(?: version| v)? 1(?: 0)?"),
-    ("epl-2", "eclipse", "eclipse public license(?: version| v)? 2(?: 0)?"),
+    ("mpl-1.1", "mozilla", "mozilla public license(?: version| v)? v?1 1"),
+    ("mpl-2", "mozilla", "mozilla public license(?: version| v)? v?2(?: 0)?"),
+    ("epl-1", "eclipse", "eclipse public license(?: version| v)? v?1(?: 0)?"),
+    ("epl-2", "eclipse", "eclipse public license(?: version| v)? v?2(?: 0)?"),
     ("eupl", "european", "european union public licen[cs]e"),
     ("cddl", "common", "common development and distribution license"),
     ("cpl", "common", "common public license"),
-    ("artistic-2", "artistic", "artistic license(?: version| v)? 2(?: 0)?"),
+    ("artistic-2", "artistic", "artistic license(?: version| v)? v?2(?: 0)?"),
     ("artistic", "artistic", "artistic license"),
     ("boost", "boost", "boost software license"),
     ("zlib", "zlib", "zlib(?: libpng)? license"),

@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NO_SPANS = F.array().cast("array<struct<start:int,end:int,hit:string>>")
-
 
 def match_spans(text: Column, pattern: Column) -> Column:
     """All non-overlapping matches from left to right, as structs ``start``, ``end`` (code points, end exclusive) and ``hit``.
 
     ``pattern`` must not match the empty string.
     """
+    none = F.array().cast("array<struct<start:int,end:int,hit:string>>")
     hits = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.char_length)
     walk = F.aggregate(
         F.arrays_zip(gaps.alias("gap"), hits.alias("hit")),
-        F.struct(F.lit(0).alias("at"), NO_SPANS.alias("found")),
+        F.struct(F.lit(0).alias("at"), none.alias("found")),
         lambda acc, x: F.struct(
             (acc["at"] + x["gap"] + F.coalesce(F.char_length(x["hit"]), F.lit(0))).alias("at"),
             F.when(x["hit"].isNull(), acc["found"])
