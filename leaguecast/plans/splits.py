@@ -25,10 +25,11 @@ def temporal_split(seasons_of: DataFrame, season_col: str = "season") -> DataFra
     when the plan runs."""
     listed = seasons_of.select(F.col(season_col).alias("season")).filter(F.col("season").isNotNull()).agg(
         F.sort_array(F.collect_set("season")).alias("_s"))
-    ranked = listed.select(F.size("_s").alias("_n"), F.posexplode("_s").alias("_pos", "season"))
+    too_few = F.raise_error(F.lit("temporal split needs at least 3 distinct seasons")).cast("array<string>")
+    enough = F.when(F.size("_s") < 3, too_few).otherwise(F.col("_s"))
+    ranked = listed.select(F.size("_s").alias("_n"), F.posexplode(enough).alias("_pos", "season"))
     rank = (F.col("_pos") + 1).cast("int")
-    split = (F.when(F.col("_n") < 3, F.raise_error(F.lit("temporal split needs at least 3 distinct seasons")))
-             .when(rank == F.col("_n"), F.lit("test"))
+    split = (F.when(rank == F.col("_n"), F.lit("test"))
              .when(rank == F.col("_n") - 1, F.lit("val"))
              .otherwise(F.lit("train")))
     return ranked.select("season", split.cast("string").alias("split"), rank.alias("season_rank"))

@@ -24,6 +24,7 @@ from leaguecast.plans import features as FE
 from leaguecast.plans import forecast as FC
 from leaguecast.plans import prepare as PR
 from leaguecast.plans import splits as SP
+from leaguecast.plans import standings, validate
 from leaguecast.session import checkpoint_dir
 from leaguecast.sources import tables
 
@@ -156,6 +157,30 @@ def forecast_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_store_roundtrip(tables.forecast_log(spark, data_dir), new_folder(spark, "forecast-store"))
 
 
+def standings_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standings as stored, partitioned by league and season, and read back."""
+    table = standings.build_standings_job(spark, data_dir)
+    path = new_folder(spark, "standings")
+    standings.write_standings(table, path)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
+def forecast_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The projected tables as exported to JSON files and read back."""
+    rows = FC.forecast_json_export_job(spark, data_dir)
+    path = new_folder(spark, "forecast-json")
+    FC.write_forecast_json(rows, path)
+    return spark.read.schema(rows.schema).json(path).select(*rows.columns)
+
+
+def validation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation summary as saved in its JSON report and read back."""
+    summary = validate.validation_summary_job(spark, data_dir)
+    path = new_folder(spark, "validation-report")
+    validate.write_validation_report(summary, path)
+    return spark.read.schema(summary.schema).json(f"{path}/datasets").select(*summary.columns)
+
+
 def value_histograms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-bin histograms of final points, of logged forecast errors and of the pace projection."""
     targets = FC.targets_from_tables(spark, data_dir)

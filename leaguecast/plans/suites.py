@@ -155,14 +155,13 @@ def weak_segments(pairs: DataFrame, feature_rows: DataFrame, features=C.CUMULATI
         F.col("value").isNotNull())
     ranges = long.groupBy("model_name", "column_name").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
     width = F.col("_hi") - F.col("_lo")
-    # One range per model and feature: a table as small as models × features.
-    binned = long.join(F.broadcast(ranges), ["model_name", "column_name"]).withColumn(
+    binned = long.join(ranges, ["model_name", "column_name"]).withColumn(
         "bin", F.when(width == 0, F.lit(0)).otherwise(
             F.least(F.floor((F.col("value") - F.col("_lo")) / width * bins), F.lit(bins - 1))).cast("int"))
     seg = binned.groupBy("model_name", "column_name", "bin").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("_err").alias("mae"), F.min("value").alias("lower"),
         F.max("value").alias("upper"))
-    scored = seg.join(F.broadcast(overall), "model_name").filter(F.col("rows") >= F.col("_n") * min_share)
+    scored = seg.join(overall, "model_name").filter(F.col("rows") >= F.col("_n") * min_share)
     scored = scored.withColumn("excess", F.col("mae") - F.col("overall_mae"))
     w = Window.partitionBy("model_name").orderBy(F.desc("excess"), "column_name", "bin")
     return scored.withColumn("place", F.row_number().over(w)).filter(F.col("place") <= top).select(

@@ -220,14 +220,14 @@ def validation_summary(results_rules: DataFrame, standings_rules: DataFrame, log
 
 
 def write_validation_report(summary: DataFrame, path: str) -> None:
-    """Save the summary as one JSON report: per-dataset rows plus overall totals."""
-    report = summary.agg(
+    """Save the summary as JSON: a record for each dataset and league-season, and the totals beside them."""
+    summary.write.json(f"{path}/datasets")
+    totals = summary.agg(
         F.avg("pass_rate").alias("mean_pass_rate"),
         F.sum("errors").alias("total_errors"),
         F.sum("warnings").alias("total_warnings"),
-        F.collect_list(F.struct(*summary.columns)).alias("datasets"),
     )
-    report.coalesce(1).write.mode("overwrite").json(path)
+    totals.write.json(f"{path}/totals")
 
 
 # ---------------------------------------------------------------- jobs

@@ -7,7 +7,10 @@ from conftest import duck
 from helpers import assert_same, spark_rows, _sort_key, _same
 from leaguecast.plans import features as FE
 from leaguecast.plans import forecast as FC
+from leaguecast.plans import splits as SP
+from leaguecast.plans import standings as SD
 from leaguecast.plans import stores as ST
+from leaguecast.plans import validate as V
 from leaguecast.sources import tables
 
 
@@ -69,3 +72,15 @@ def test_report_store_writes_reports_and_audit(spark, small_dir):
     expected = {r.split: r.rows for r in SP.split_summary_job(spark, small_dir).collect()}
     assert sizes == expected
     assert all(not r.leak for r in audit[0].leakage)
+
+
+def test_stored_and_exported_tables_read_back_the_same(spark, small_dir):
+    assert_same(ST.standings_store_job(spark, small_dir), duck(small_dir), SD.STANDINGS_SQL)
+    assert_same(ST.forecast_store_job(spark, small_dir), duck(small_dir), FC.FORECAST_STORE_LATEST_SQL)
+    assert_same(ST.forecast_json_job(spark, small_dir), duck(small_dir), FC.FORECAST_JSON_EXPORT_SQL)
+    assert_same(ST.validation_report_job(spark, small_dir), duck(small_dir), V.VALIDATION_SUMMARY_SQL)
+
+
+def test_split_of_no_seasons_is_an_error(spark):
+    with pytest.raises(Exception, match="at least 3 distinct seasons"):
+        SP.temporal_split(spark.createDataFrame([], "season string")).collect()
