@@ -29,7 +29,7 @@ from leaguecast.llm.words import row_slices, text_bytes
 UNIGRAM = 1
 ROWS_AT_ONCE = 50_000
 #: Bytes of text encoded and decoded together; larger slices repeat fewer words and take more memory.
-SLICE = 2 << 20
+SLICE = 3 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
