@@ -6,6 +6,7 @@ column and lets Catalyst push filters and column pruning into the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,13 @@ FORECAST_LOG = T.StructType([
     T.StructField("predicted_final_points", T.DoubleType()),
 ])
 
+SEASON_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("league", T.StringType()),
+    T.StructField("season", T.StringType()),
+    T.StructField("requested_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "competitions": COMPETITIONS,
     "match_results": MATCH_RESULTS,
@@ -94,6 +102,9 @@ SCHEMAS = {
     "fixture_payloads": FIXTURE_PAYLOADS,
     "stat_payloads": STAT_PAYLOADS,
     "forecast_log": FORECAST_LOG,
+    "season_requests": SEASON_REQUESTS,
+    "archive_fixture_payloads": FIXTURE_PAYLOADS,
+    "archive_stat_payloads": STAT_PAYLOADS,
 }
 
 
@@ -129,3 +140,16 @@ def stat_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecast_log")
+
+
+def stored_state(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+    """A digest of the paths, sizes and change times of the tables' files: equal while nothing was rewritten."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    seen = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()

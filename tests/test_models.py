@@ -82,7 +82,7 @@ def test_permutation_importance_finds_the_signal(spark, synthetic):
     x, y = synthetic
     df = _frame(spark, x, y)
     model = M.fit(M.ModelSpec("ridge", "linear", {"alpha": 1.0, "l1_ratio": 0.0}), M.assemble(df, ["f0", "f1"]))
-    scores = dict(M.permutation_importance(model, df.withColumn("team", F.concat(F.lit("t"), F.monotonically_increasing_id().cast("string"))), ["f0", "f1"], buckets=4))
+    scores = dict(M.permutation_importance(model, df.withColumn("team", F.concat(F.lit("t"), F.monotonically_increasing_id().cast("string"))), ["f0", "f1"], bucket_rows=50))
     assert scores["f0"] > scores["f1"] > 0
 
 
@@ -107,3 +107,40 @@ def test_preparation_report_accounts_for_every_candidate(spark, small_dir):
     assert kept and all(r.scale > 0 and r.reason is None for r in kept)
     names = {r.feature for r in rows}
     assert all(r.partner in names for r in rows if r.reason == "correlated")
+
+
+def test_selection_lists_every_candidate_and_picks_the_lowest_error(spark, synthetic):
+    x, y = synthetic
+    rows = _frame(spark, x[:140], y[:140]).unionByName(_frame(spark, x[140:], y[140:], "val")).withColumn(
+        "gameweek", (F.monotonically_increasing_id() % 6).cast("int"))
+    specs = [M.BASELINE_BY_NAME["ridge"], M.BASELINE_BY_NAME["lasso"],
+             M.BASELINE_BY_NAME["random_forest"].with_params(numTrees=3, maxDepth=3)]
+    table, board, winner = M.train_and_select(spark, rows, ["f0", "f1"], baselines=specs, top_tuned=2)
+    got = board.orderBy("place").collect()
+    assert len(got) == 3 + 2 + 2 and [r.place for r in got] == list(range(1, 8))
+    assert [r.val_mae for r in got] == sorted(r.val_mae for r in got)
+    assert (winner.phase, winner.name) == (got[0].phase, got[0].model_name)
+    assert {r.model_name for r in M.tuning_gain(table).collect()} == {r.model_name for r in got if r.phase == "tuned"}
+
+
+def test_elastic_net_meets_its_optimality_conditions(spark, synthetic):
+    x, y = synthetic
+    alpha, share = 1.0, 0.5
+    model = M.fit(M.ModelSpec("elastic_net", "linear", {"alpha": alpha, "l1_ratio": share}),
+                  M.assemble(_frame(spark, x, y), ["f0", "f1"]))
+    w = model.coefficients.toArray()
+    xc, yc = x - x.mean(0), y - y.mean()
+    # The gradient of the squared loss and the L2 part balances the L1 part, within its bounds where a weight is zero.
+    slope = xc.T @ (yc - xc @ w) / len(y) - alpha * (1 - share) * w
+    for g, c in zip(slope, w):
+        assert abs(g - alpha * share * np.sign(c)) < 1e-3 if c else abs(g) <= alpha * share + 1e-3
+
+
+def test_trees_beat_the_train_mean(spark, synthetic):
+    x, y = synthetic
+    train, held = (M.assemble(_frame(spark, x[a], y[a]), ["f0", "f1"]) for a in (slice(0, 140), slice(140, 200)))
+    base = np.abs(y[140:] - y[:140].mean()).mean()
+    for name, params in (("random_forest", {"numTrees": 10}), ("boosted_trees_wide", {"maxIter": 10})):
+        model = M.fit(M.BASELINE_BY_NAME[name].with_params(**params), train)
+        mae = M.predict(model, held).agg(F.avg(F.abs(F.col(M.LABEL) - F.col(M.PREDICTION)))).first()[0]
+        assert mae < base / 2
