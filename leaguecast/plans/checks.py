@@ -43,6 +43,11 @@ CUMULATIVE_FEATURES = (
 )
 
 
+# The whole-number features; the per-match rates follow from them.
+WHOLE_FEATURES = ("current_position", "current_points", "matches_played", "wins", "draws", "losses", "goals_for",
+                  "goals_against", "goal_difference")
+
+
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
@@ -335,29 +340,75 @@ def sample_overlap(rows: DataFrame, features=CUMULATIVE_FEATURES) -> DataFrame:
                       F.try_divide(F.col("overlapping"), F.col("test_rows")).cast("double").alias("overlap_share"))
 
 
-def predictive_power(rows: DataFrame, features=CUMULATIVE_FEATURES, label: str = "target_final_points",
-                     bins: int = POWER_BINS) -> DataFrame:
-    """Per feature: 1 − MAE of per-bin median labels / MAE of the overall median label."""
+def _counted_median(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Add the median of ``y`` per key, each row standing for ``_c`` equal labels."""
+    part = Window.partitionBy(*keys)
+    # Ordered by label only: rows of equal labels are counted together.
+    run = rows.withColumns({"_n": F.sum("_c").over(part), "_upto": F.sum("_c").over(part.orderBy("y"))})
+    low, high = F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)
+    return run.withColumn(name, (F.min(F.when(F.col("_upto") >= low, F.col("y"))).over(part)
+                                 + F.min(F.when(F.col("_upto") >= high, F.col("y"))).over(part)) / 2).drop("_n", "_upto")
+
+
+def power_scores(rows: DataFrame, features=CUMULATIVE_FEATURES, label: str = "target_final_points",
+                 bins: int = POWER_BINS, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per feature (and ``by``): 1 − MAE of per-bin median labels / MAE of the overall median label.
+
+    Labelled rows are counted per feature, bin and label in one shuffle;
+    medians and errors follow from those counts, whose number depends on the
+    bins and on the distinct labels, not on the rows.
+    """
+    key = [*by, "column_name"]
     labelled = rows.filter(F.col(label).isNotNull())
-    long = long_form(labelled, list(features), keep=[F.col(label).cast("double").alias("y")], cast="double").filter(
+    long = long_form(labelled, list(features), keep=[*by, F.col(label).cast("double").alias("y")], cast="double").filter(
         F.col("value").isNotNull() & ~F.isnan("value"))
-    ranges = long.groupBy("column_name").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    ranges = long.groupBy(*key).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
     width = F.col("_hi") - F.col("_lo")
     # One range per feature: as small as the feature list.
-    binned = long.join(F.broadcast(ranges), "column_name").withColumn(
+    binned = long.join(F.broadcast(ranges), key).withColumn(
         "bin", F.when(width == 0, F.lit(0)).otherwise(
-            F.least(F.floor((F.col("value") - F.col("_lo")) / width * bins), F.lit(bins - 1))).cast("int"))
-    bin_med = exact_quantiles(binned, ["column_name", "bin"], "y", {"bin_median": 0.5}).drop("n")
-    base_med = exact_quantiles(binned, ["column_name"], "y", {"base_median": 0.5}).drop("n")
-    scored = (binned.join(bin_med, ["column_name", "bin"]).join(F.broadcast(base_med), "column_name")
-              .groupBy("column_name").agg(F.avg(F.abs(F.col("y") - F.col("bin_median"))).alias("_mae_bin"),
-                                          F.avg(F.abs(F.col("y") - F.col("base_median"))).alias("_mae_base")))
-    score = F.when(F.col("_mae_base") != 0, F.greatest(F.lit(0.0), 1 - F.col("_mae_bin") / F.col("_mae_base")))
-    out = scored.select("column_name", score.alias("score"))
-    return out.withColumn("place", F.row_number().over(
+            F.least(F.floor(F.lit(float(bins)) * (F.col("value") - F.col("_lo")) / width), F.lit(bins - 1))).cast("int"))
+    counts = binned.groupBy(*key, "bin", "y").agg(F.count(F.lit(1)).alias("_c"))
+    both = _counted_median(_counted_median(counts, key, "_base"), [*key, "bin"], "_median")
+    scored = both.groupBy(*key).agg(F.sum(F.col("_c") * F.abs(F.col("y") - F.col("_median"))).alias("_bin_error"),
+                                    F.sum(F.col("_c") * F.abs(F.col("y") - F.col("_base"))).alias("_base_error"))
+    return scored.select(*key, F.when(F.col("_base_error") != 0, F.greatest(
+        F.lit(0.0), 1 - F.col("_bin_error") / F.col("_base_error"))).alias("score"))
+
+
+def predictive_power(rows: DataFrame, features=CUMULATIVE_FEATURES, label: str = "target_final_points",
+                     bins: int = POWER_BINS) -> DataFrame:
+    """The :func:`power_scores` of each feature over all rows, ranked."""
+    return power_scores(rows, features, label, bins).withColumn("place", F.row_number().over(
         Window.orderBy(F.desc_nulls_last("score"), F.asc("column_name"))).cast("int"))
 
 
+def predictive_power_change(rows: DataFrame, features=CUMULATIVE_FEATURES, label: str = "target_final_points",
+                            bins: int = POWER_BINS) -> DataFrame:
+    """Per feature: its predictive power in each split, and how much weaker it is than in train.
+
+    A feature without labelled values in a split has no score there.
+    """
+    scores = power_scores(rows, features, label, bins, by=("split",))
+    wide = scores.groupBy("column_name").agg(*[
+        F.max(F.when(F.col("split") == s, F.col("score"))).alias(f"{s}_score") for s in SP.SPLITS])
+    names = rows.sparkSession.createDataFrame([(f,) for f in features], "column_name string")
+    return names.join(wide, "column_name", "left").select(
+        "column_name", *[f"{s}_score" for s in SP.SPLITS],
+        *[(F.col("train_score") - F.col(f"{s}_score")).alias(f"{s}_change") for s in ("val", "test")])
+
+
+def conflicting_labels(rows: DataFrame, features=WHOLE_FEATURES, label: str = "target_final_points") -> DataFrame:
+    """Feature vectors that occur with more than one label, with their rows and label range.
+
+    Rows are counted per vector and label first, so a frequent vector moves one row per label.
+    """
+    per_label = rows.filter(F.col(label).isNotNull()).groupBy(*features, label).agg(F.count(F.lit(1)).alias("_c"))
+    return per_label.groupBy(*features).agg(
+        F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_labels"), F.min(label).alias("min_label"),
+        F.max(label).alias("max_label")).filter(F.col("n_labels") > 1)
+
+
 # ---------------------------------------------------------------- jobs
 
 def rates_with_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,6 +493,14 @@ def predictive_power_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictive_power(team_round_rows(spark, data_dir))
 
 
+def predictive_power_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictive_power_change(team_round_rows(spark, data_dir))
+
+
+def conflicting_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conflicting_labels(rates_with_targets(spark, data_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _RESULT_TEXT = [f.name for f in tables.MATCH_RESULTS.fields if isinstance(f.dataType, T.StringType)]
@@ -624,7 +683,7 @@ l AS (UNPIVOT (SELECT CAST(target_final_points AS DOUBLE) AS y, {", ".join(f"CAS
       ON {", ".join(_CUM_FEATURES)} INTO NAME column_name VALUE x),
 r AS (SELECT column_name, min(x) AS lo, max(x) AS hi, median(y) AS base FROM l GROUP BY column_name),
 b AS (SELECT l.column_name, l.y, r.base,
-             CASE WHEN r.hi = r.lo THEN 0 ELSE least(floor((l.x - r.lo) / (r.hi - r.lo) * 10), 9) END AS bin
+             CASE WHEN r.hi = r.lo THEN 0 ELSE least(floor(10.0::DOUBLE * (l.x - r.lo) / (r.hi - r.lo)), 9) END AS bin
       FROM l JOIN r USING (column_name)),
 m AS (SELECT column_name, bin, median(y) AS bm FROM b GROUP BY ALL),
 s AS (SELECT b.column_name, avg(abs(b.y - m.bm)) AS mae_bin, avg(abs(b.y - b.base)) AS mae_base
@@ -632,3 +691,31 @@ s AS (SELECT b.column_name, avg(abs(b.y - m.bm)) AS mae_bin, avg(abs(b.y - b.bas
 o AS (SELECT column_name, CASE WHEN mae_base <> 0 THEN greatest(0.0, 1 - mae_bin / mae_base) END AS score FROM s)
 SELECT column_name, score, CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, column_name) AS INTEGER) AS place FROM o
 """
+
+PREDICTIVE_POWER_CHANGE_SQL = f"""
+WITH {_RATES_TARGETS},
+sp AS ({SP.TEMPORAL_SPLIT_SQL}),
+l AS (UNPIVOT (SELECT sp.split, CAST(target_final_points AS DOUBLE) AS y, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _CUM_FEATURES)}
+               FROM rt JOIN sp USING (season) WHERE target_final_points IS NOT NULL)
+      ON {", ".join(_CUM_FEATURES)} INTO NAME column_name VALUE x),
+r AS (SELECT split, column_name, min(x) AS lo, max(x) AS hi, median(y) AS base FROM l GROUP BY ALL),
+b AS (SELECT l.split, l.column_name, l.y, r.base,
+             CASE WHEN r.hi = r.lo THEN 0 ELSE least(floor(10.0::DOUBLE * (l.x - r.lo) / (r.hi - r.lo)), 9) END AS bin
+      FROM l JOIN r USING (split, column_name)),
+m AS (SELECT split, column_name, bin, median(y) AS bm FROM b GROUP BY ALL),
+s AS (SELECT b.split, b.column_name, avg(abs(b.y - m.bm)) AS mae_bin, avg(abs(b.y - b.base)) AS mae_base
+      FROM b JOIN m USING (split, column_name, bin) GROUP BY ALL),
+o AS (SELECT split, column_name, CASE WHEN mae_base <> 0 THEN greatest(0.0, 1 - mae_bin / mae_base) END AS score FROM s),
+w AS (SELECT n.column_name, max(score) FILTER (split = 'train') AS train_score, max(score) FILTER (split = 'val') AS val_score,
+             max(score) FILTER (split = 'test') AS test_score
+      FROM (SELECT unnest({_CUM_FEATURES}) AS column_name) n LEFT JOIN o USING (column_name) GROUP BY n.column_name)
+SELECT *, train_score - val_score AS val_change, train_score - test_score AS test_change FROM w
+"""
+
+CONFLICTING_LABELS_SQL = f"""
+WITH {_RATES_TARGETS}
+SELECT {", ".join(WHOLE_FEATURES)}, count(*) AS n_rows, count(DISTINCT target_final_points) AS n_labels,
+       min(target_final_points) AS min_label, max(target_final_points) AS max_label
+FROM rt WHERE target_final_points IS NOT NULL GROUP BY {", ".join(WHOLE_FEATURES)}
+HAVING count(DISTINCT target_final_points) > 1
+"""

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from leaguecast.functions.columns import combine_single_rows, long_form, nan_to_null, pearson
 from leaguecast.operators.ks import ks_p_value, two_sample_ks
+from leaguecast.operators.ordered import ordered_running_sums
 from leaguecast.plans import checks as C
+from leaguecast.plans import forecast as FC
+from leaguecast.plans import splits as SP
 from leaguecast.sources import tables
 
 VERSION_A = "2023-2024"
@@ -21,6 +24,9 @@ VERSION_B = "2024-2025"
 TARGET = "target_final_points"
 DRIFT_P = 0.05
 RETRAIN_SHARE = 0.3
+PREDICTION = "predicted_final_points"
+FEATURE_LIMIT = 0.15
+LABEL_LIMIT = 0.10
 
 
 def _versions(rows: DataFrame, version_a: str, version_b: str, by: str = "season") -> DataFrame:
@@ -104,6 +110,39 @@ def size_comparison(rows_a: DataFrame, rows_b: DataFrame) -> DataFrame:
                       F.try_divide(100.0 * diff, F.col("rows_a")).cast("double").alias("growth_pct"))
 
 
+def split_drift(rows: DataFrame, forecasts: DataFrame, features=C.CUMULATIVE_FEATURES, label: str = TARGET,
+                prediction: str = PREDICTION) -> DataFrame:
+    """KS distance of every feature, the label and the predictions between train and the later splits.
+
+    ``rows`` holds features and label, ``forecasts`` the predictions, both
+    with a ``split`` column. One row per column and later split. What has no
+    values on one side has no statistic, and what has no statistic or no limit
+    has no verdict. Train values are ordered once for both comparisons.
+    """
+    roles = [*[(c, "feature", FEATURE_LIMIT) for c in features], (label, "label", LABEL_LIMIT),
+             (prediction, "prediction", None)]
+    long = long_form(rows, [*features, label], keep=["split"], cast="double").unionByName(
+        long_form(forecasts, [prediction], keep=["split"], cast="double"))
+    counts = long.filter(F.col("value").isNotNull() & ~F.isnan("value")).groupBy("column_name", "value").agg(
+        *[F.count_if(F.col("split") == s).alias(s) for s in SP.SPLITS])
+    run = ordered_running_sums(counts, ["column_name"], "value", list(SP.SPLITS))
+
+    def share(s: str) -> F.Column:
+        return F.try_divide(F.col(f"cum_{s}"), F.col(f"total_{s}"))
+
+    later = SP.SPLITS[1:]
+    gaps = run.groupBy("column_name").agg(
+        *[F.max(f"total_{s}").alias(f"n_{s}") for s in SP.SPLITS],
+        *[F.max(F.abs(share("train") - share(s))).alias(f"gap_{s}") for s in later])
+    names = rows.sparkSession.createDataFrame(roles, "column_name string, role string, limit double")
+    per_split = names.join(gaps, "column_name", "left").select(
+        "column_name", "role", "limit", F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
+        F.inline(F.array(*[F.struct(F.lit(s).alias("split"), F.coalesce(f"n_{s}", F.lit(0)).cast("long").alias("n_split"),
+                                    F.col(f"gap_{s}").alias("statistic")) for s in later])))
+    return per_split.select("column_name", "role", "split", "n_train", "n_split", "statistic", "limit",
+                            (F.col("statistic") > F.col("limit")).alias("drift"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def ks_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +166,13 @@ def size_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return size_comparison(mr.filter(F.col("season") == VERSION_A), mr.filter(F.col("season") == VERSION_B))
 
 
+def split_drift_job(spark: SparkSession, data_dir: str, model: str = FC.DEFAULT_MODEL) -> DataFrame:
+    """Drift of team-round rows from round 10 and of one model's logged forecasts."""
+    splits = SP.splits_from_tables(spark, data_dir)
+    rows = SP.with_split(C.rates_with_targets(spark, data_dir), splits).filter(F.col("gameweek") >= SP.MIN_GAMEWEEK)
+    return split_drift(rows, SP.with_split(FC.weekly_forecasts(tables.forecast_log(spark, data_dir), model), splits))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _COLS = [*C.CUMULATIVE_FEATURES, TARGET]
@@ -200,3 +246,23 @@ SELECT rows_a, rows_b, rows_b - rows_a AS difference, CASE WHEN rows_a > 0 THEN
        CASE WHEN rows_a > 0 THEN 100.0 * (rows_b - rows_a) / rows_a END AS growth_pct
 FROM c
 """
+
+SPLIT_DRIFT_SQL = f"""
+WITH {C._RATES_TARGETS},
+sp AS ({SP.TEMPORAL_SPLIT_SQL}),
+wf AS ({FC.weekly_forecasts_sql(FC.DEFAULT_MODEL)}),
+l AS (SELECT split, column_name, x FROM (
+        UNPIVOT (SELECT sp.split, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _COLS)} FROM rt JOIN sp USING (season)
+                 WHERE gameweek >= {SP.MIN_GAMEWEEK}) ON {", ".join(_COLS)} INTO NAME column_name VALUE x)
+      UNION ALL
+      SELECT sp.split, '{PREDICTION}', predicted_final_points FROM wf JOIN sp USING (season)
+      WHERE predicted_final_points IS NOT NULL),
+c AS (SELECT column_name, x, {", ".join(f"count_if(split = '{s}') AS {s}" for s in SP.SPLITS)} FROM l GROUP BY ALL),
+r AS (SELECT column_name, {", ".join(f"sum({s}) OVER w AS c_{s}, sum({s}) OVER (PARTITION BY column_name) AS n_{s}" for s in SP.SPLITS)}
+      FROM c WINDOW w AS (PARTITION BY column_name ORDER BY x)),
+g AS ({" UNION ALL ".join(f"SELECT column_name, '{s}' AS split, max(n_train) AS n_train, max(n_{s}) AS n_split, CASE WHEN max(n_train) > 0 AND max(n_{s}) > 0 THEN max(abs(c_train / n_train - c_{s} / n_{s})) END AS statistic FROM r GROUP BY column_name" for s in SP.SPLITS[1:])}),
+roles AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, '{role}' AS role, CAST({limit} AS DOUBLE) AS lim" for c, role, limit in [*[(c, "feature", FEATURE_LIMIT) for c in C.CUMULATIVE_FEATURES], (TARGET, "label", LABEL_LIMIT), (PREDICTION, "prediction", "NULL")])})
+SELECT o.column_name, o.role, s.split, CAST(coalesce(g.n_train, 0) AS BIGINT) AS n_train,
+       CAST(coalesce(g.n_split, 0) AS BIGINT) AS n_split, g.statistic, o.lim AS "limit", g.statistic > o.lim AS drift
+FROM roles o CROSS JOIN (VALUES ('val'), ('test')) s(split) LEFT JOIN g ON g.column_name = o.column_name AND g.split = s.split
+"""

@@ -112,6 +112,29 @@ def write_reports(reports: dict[str, DataFrame], audit: DataFrame, path: str) ->
     audit.coalesce(1).write.mode("overwrite").json(os.path.join(path, "split_audit"))
 
 
+# Text is quoted and a null is written as \N, so blanks, line breaks and empty text survive the files.
+EVOLUTION_CSV = {"header": "true", "quoteAll": "true", "escape": '"', "nullValue": "\\N", "emptyValue": "",
+                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
+EVOLUTION_COLUMNS = ["league", "season", "gameweek", "team", "predicted_rank", "predicted_final_points"]
+
+
+def write_forecast_evolution(weekly: DataFrame, path: str) -> None:
+    """Each team's forecast per round as CSV, one folder per league-season.
+
+    Exporting a league-season again replaces its folder and leaves the others.
+    """
+    (weekly.select(*EVOLUTION_COLUMNS, F.col("league").alias("of_league"), F.col("season").alias("of_season"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**EVOLUTION_CSV)
+     .partitionBy("of_league", "of_season").csv(path))
+
+
+def read_forecast_evolution(spark: SparkSession, path: str) -> DataFrame:
+    """The exported forecasts of every league-season."""
+    return (spark.read.schema("league string, season string, gameweek int, team string, predicted_rank int, "
+                              "predicted_final_points double")
+            .options(**EVOLUTION_CSV, multiLine="true").csv(path).select(*EVOLUTION_COLUMNS))
+
+
 # ---------------------------------------------------------------- distribution reports
 
 def equal_width_histograms(named: dict[str, DataFrame], bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -173,6 +196,13 @@ def forecast_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(rows.schema).json(path).select(*rows.columns)
 
 
+def forecast_evolution_job(spark: SparkSession, data_dir: str, model: str = FC.DEFAULT_MODEL) -> DataFrame:
+    """One model's forecasts over the rounds as exported to CSV and read back."""
+    path = new_folder(spark, "forecast-evolution")
+    write_forecast_evolution(FC.weekly_forecasts(tables.forecast_log(spark, data_dir), model), path)
+    return read_forecast_evolution(spark, path)
+
+
 def validation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation summary as saved in its JSON report and read back."""
     summary = validate.validation_summary_job(spark, data_dir)
@@ -249,3 +279,8 @@ SELECT e.measure, e.bin, e.lo + e.bin * ((e.hi - e.lo) / 30) AS lower,
        CASE WHEN (e.hi - e.lo) / 30 > 0 THEN coalesce(c.cnt, 0) / (e.n * ((e.hi - e.lo) / 30)) END AS density
 FROM e LEFT JOIN c USING (measure, bin)
 """
+
+FORECAST_EVOLUTION_SQL = f"""
+SELECT league, season, gameweek, team, predicted_rank, predicted_final_points
+FROM ({FC.weekly_forecasts_sql(FC.DEFAULT_MODEL)})
+"""

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaguecast.functions.columns import long_form
-from leaguecast.operators.ks import two_sample_ks
 from leaguecast.plans import checks as C
+from leaguecast.plans import drift as D
 from leaguecast.plans import evaluate as EV
 from leaguecast.plans import features as FE
 from leaguecast.plans import forecast as FC
@@ -27,8 +27,6 @@ from leaguecast.sources import tables
 
 SUITES = ("data_integrity", "train_test_validation", "model_evaluation")
 MISSING_RATE_LIMIT = 0.2
-FEATURE_DRIFT_LIMIT = 0.15
-LABEL_DRIFT_LIMIT = 0.10
 OVERLAP_LIMIT = 0.05
 SYMBOL_LIMIT = 0.001
 SEGMENT_BINS = 10
@@ -45,6 +43,13 @@ def _rows(df: DataFrame, suite: str, check: str, subject: Column, value: Column,
                      passed.alias("passed"))
 
 
+def _per_league(results: DataFrame, findings: DataFrame) -> DataFrame:
+    """Findings per league of ``results``, 0 for a league without any."""
+    found = findings.groupBy("league").agg(F.count(F.lit(1)).alias("_k"))
+    return results.select("league").filter(F.col("league").isNotNull()).distinct().join(found, "league", "left").select(
+        "league", F.coalesce("_k", F.lit(0)).alias("_k"))
+
+
 def data_integrity(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     mr, ms = tables.match_results(spark, data_dir), tables.match_stats(spark, data_dir)
     dup = C.duplicate_rows({n: tables.read_table(spark, data_dir, n)
@@ -54,14 +59,13 @@ def data_integrity(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     sparse = C.prune_sparse(ms, MISSING_RATE_LIMIT)
     logic = V.match_logic(mr, tables.competitions(spark, data_dir))
     bad = (F.col("self_matches") + F.col("negative_scores") + F.col("contradictions") + F.col("invalid_rounds"))
-    variants = C.string_variants(mr).groupBy("league").agg(F.count(F.lit(1)).alias("_k"))
+    variants = _per_league(mr, C.string_variants(mr))
     return [
         _rows(dup, "data_integrity", "duplicate_rows", F.col("table_name"), F.col("duplicate_share"),
               C.DUPLICATE_LIMIT, F.col("passed")),
         _rows(spellings, "data_integrity", "mixed_nulls", F.col("column_name"), F.col("_k"), 1.0, F.col("_k") <= 1),
         _rows(symbols, "data_integrity", "special_characters", F.col("column_name"),
-              F.coalesce("symbol_share", F.lit(0.0)), SYMBOL_LIMIT,
-              F.coalesce(F.col("symbol_share"), F.lit(0.0)) <= SYMBOL_LIMIT),
+              F.col("symbol_share"), SYMBOL_LIMIT, F.col("symbol_share") <= SYMBOL_LIMIT),
         _rows(sparse, "data_integrity", "missing_rate", F.col("column_name"), F.col("null_share"),
               MISSING_RATE_LIMIT, ~F.col("dropped")),
         _rows(logic, "data_integrity", "match_logic", F.concat_ws("/", "league", "season"), bad, 0.0, bad == 0),
@@ -69,36 +73,22 @@ def data_integrity(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     ]
 
 
-def split_drift(rows: DataFrame, features, label: str = "target_final_points") -> DataFrame:
-    """KS distance of each feature and the label between train and test rows."""
-    tagged = rows.filter(F.col("split").isin("train", "test")).withColumn(
-        "sample", F.when(F.col("split") == "train", F.lit("a")).otherwise(F.lit("b")))
-    long = long_form(tagged, [*features, label], keep=["sample"], cast="double")
-    return two_sample_ks(long)
-
-
 def train_test_validation(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     rows = C.team_round_rows(spark, data_dir)
     leak = SP.split_leakage(rows.filter(F.col("gameweek") >= SP.MIN_GAMEWEEK))
     overlap = C.sample_overlap(rows)
-    drift = split_drift(rows, C.CUMULATIVE_FEATURES)
-    is_label = F.col("column_name") == "target_final_points"
-    limit = F.when(is_label, F.lit(LABEL_DRIFT_LIMIT)).otherwise(F.lit(FEATURE_DRIFT_LIMIT))
+    drift = D.split_drift_job(spark, data_dir).filter(F.col("split") == "test")
     results = R.clean_results_job(spark, data_dir)
-    unseen = C.unseen_categories(results, SP.temporal_split(results)).groupBy("league").agg(
-        F.count(F.lit(1)).alias("_k"))
+    unseen = _per_league(results, C.unseen_categories(results, SP.temporal_split(results)))
     return [
         _rows(leak, "train_test_validation", "split_leakage", F.col("split"),
               F.col("shared_keys") + F.col("shared_seasons") + F.col("duplicate_keys"), 0.0,
               ~F.col("leak") & (F.col("duplicate_keys") == 0)),
         _rows(overlap, "train_test_validation", "sample_overlap", F.lit("test"),
-              F.coalesce("overlap_share", F.lit(0.0)), OVERLAP_LIMIT,
-              F.coalesce(F.col("overlap_share"), F.lit(0.0)) <= OVERLAP_LIMIT),
-        drift.select(F.lit("train_test_validation").alias("suite"),
-                     F.when(is_label, F.lit("label_drift")).otherwise(F.lit("feature_drift")).alias("check"),
-                     F.col("column_name").alias("subject"), F.col("statistic").cast("double").alias("value"),
-                     limit.cast("double").alias("limit"),
-                     F.coalesce(F.col("statistic") <= limit, F.lit(True)).alias("passed")),
+              F.col("overlap_share"), OVERLAP_LIMIT, F.col("overlap_share") <= OVERLAP_LIMIT),
+        drift.select(F.lit("train_test_validation").alias("suite"), F.concat("role", F.lit("_drift")).alias("check"),
+                     F.col("column_name").alias("subject"), F.col("statistic").alias("value"), "limit",
+                     (~F.col("drift")).alias("passed")),
         _rows(unseen, "train_test_validation", "unseen_categories", F.col("league"), F.col("_k"), 0.0,
               F.col("_k") == 0),
     ]
@@ -118,7 +108,7 @@ def model_evaluation(spark: SparkSession, data_dir: str) -> list[DataFrame]:
         _rows(val, "model_evaluation", "val_r2", F.col("model_name"), F.col("r2"), EV.R2_LIMIT,
               F.col("r2") >= EV.R2_LIMIT),
         _rows(naive, "model_evaluation", "beats_naive", F.col("model_name"), F.col("gain"), 0.0,
-              F.coalesce(F.col("beats_naive"), F.lit(False))),
+              F.col("beats_naive")),
     ]
 
 

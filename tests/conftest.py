@@ -9,7 +9,8 @@ import pytest
 
 from leaguecast.session import build_session
 
-TABLES = ["competitions", "match_results", "match_stats", "fixture_payloads", "stat_payloads", "forecast_log"]
+TABLES = ["competitions", "match_results", "match_stats", "fixture_payloads", "stat_payloads", "forecast_log",
+          "season_requests", "archive_fixture_payloads", "archive_stat_payloads"]
 
 
 @pytest.fixture(scope="session")

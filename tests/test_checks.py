@@ -28,6 +28,9 @@ CASES = [
     (D.correlation_shift_job, D.CORRELATION_SHIFT_SQL),
     (D.retrain_decision_job, D.RETRAIN_DECISION_SQL),
     (D.size_comparison_job, D.SIZE_COMPARISON_SQL),
+    (D.split_drift_job, D.SPLIT_DRIFT_SQL),
+    (C.predictive_power_change_job, C.PREDICTIVE_POWER_CHANGE_SQL),
+    (C.conflicting_labels_job, C.CONFLICTING_LABELS_SQL),
 ]
 
 

@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck
 from helpers import assert_same, spark_rows, _sort_key, _same
@@ -84,3 +85,20 @@ def test_stored_and_exported_tables_read_back_the_same(spark, small_dir):
 def test_split_of_no_seasons_is_an_error(spark):
     with pytest.raises(Exception, match="at least 3 distinct seasons"):
         SP.temporal_split(spark.createDataFrame([], "season string")).collect()
+
+
+def test_forecast_evolution_matches_sql(spark, odd_dir):
+    assert_same(ST.forecast_evolution_job(spark, odd_dir), duck(odd_dir), ST.FORECAST_EVOLUTION_SQL)
+
+
+def test_forecast_evolution_csv_keeps_every_value(spark, tmp_path):
+    # Team names made up to hold what CSV files tend to change.
+    teams = [" lead", "trail  ", "a  b", 'say "hi"', "x,y", "line\nbreak", "cr\rlf\r\n", "Ünïon", "", None, "\\", '"', "#1"]
+    rows = [("L/1", "2023-2024", 10, t, None if i % 3 else i, None if i % 4 == 1 else 1 / 3 + i) for i, t in enumerate(teams)]
+    table = spark.createDataFrame(rows, "league string, season string, gameweek int, team string, predicted_rank int, "
+                                        "predicted_final_points double")
+    path = str(tmp_path / "evolution")
+    other = table.withColumn("season", F.lit("2022-2023"))
+    for part in (other, table, table):
+        ST.write_forecast_evolution(part, path)
+    _same_rows(ST.read_forecast_evolution(spark, path), table.unionByName(other))

@@ -3,6 +3,7 @@ import pytest
 from conftest import duck
 from helpers import assert_same
 from leaguecast.plans import checks as C
+from leaguecast.plans import results as R
 from leaguecast.plans import suites as SU
 
 
@@ -24,3 +25,12 @@ def test_check_suites_cover_every_suite(spark, odd_dir):
             assert r.passed == (r.value <= r.limit)
     # The odd tables carry planted faults, so some integrity check must fail.
     assert any(r.passed is False for r in rows if r.suite == "data_integrity")
+
+
+def test_check_suites_leave_the_unmeasurable_open_and_name_every_league(spark, small_dir):
+    rows = SU.check_suites_job(spark, small_dir).collect()
+    assert all(r.passed is None for r in rows if r.value is None)
+    leagues = {r.league for r in R.clean_results_job(spark, small_dir).select("league").distinct().collect()}
+    for check in ("string_variants", "unseen_categories"):
+        got = {r.subject: r for r in rows if r.check == check}
+        assert set(got) == leagues and all(r.passed == (r.value == 0) for r in got.values())
