@@ -55,11 +55,11 @@ def candidate_features(df: DataFrame) -> list[str]:
 
 
 def first_per_key(df: DataFrame, order_col: str | None = None) -> DataFrame:
-    """One row per panel key (and ``player_id`` when present); the first by ``order_col``,
-    else by the remaining columns, so the choice is deterministic."""
+    """One row per panel key (and ``player_id`` when present); the first by ``order_col``
+    and then by every remaining column, so only equal rows can tie."""
     key = KEY + (["player_id"] if "player_id" in df.columns else [])
     rest = [c for c in df.columns if c not in key]
-    order = [F.col(order_col)] if order_col else [F.col(c).asc_nulls_last() for c in rest[:3]]
+    order = [F.col(c).asc_nulls_last() for c in ([order_col] if order_col else []) + rest]
     return df.withColumn("_rn", F.row_number().over(Window.partitionBy(*key).orderBy(*order))).filter(
         "_rn = 1").drop("_rn")
 
