@@ -16,6 +16,8 @@ STANDINGS_COLUMNS = [
     "goals_for", "goals_against", "goal_difference", "points", "position",
 ]
 
+STANDINGS_SCHEMA = ", ".join(f"{c} {'string' if c in TEAM_KEY else 'int'}" for c in STANDINGS_COLUMNS)
+
 
 def by_league_season(df: DataFrame) -> DataFrame:
     """Hash-partition by (league, season).
