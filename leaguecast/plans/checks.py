@@ -449,7 +449,7 @@ def string_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_profile(tables.match_stats(spark, data_dir))
+    return feature_profile(tables.read_stored_columns(spark, data_dir, "match_stats"))
 
 
 def prune_sparse_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -407,12 +407,17 @@ def _with_stat_sums(team_matches: DataFrame, match_stats: DataFrame) -> DataFram
     })
 
 
+ROUNDING = 1e-13
+
+
 def _stat_values(st: str) -> tuple[Column, Column, Column]:
     """(count, mean, sample std) of one statistic from the attached running sums."""
     n = F.coalesce(F.col(f"hist.st_n_{st}"), F.lit(0)).cast("long")
     total, sq = F.col(f"hist.st_s_{st}"), F.col(f"hist.st_q_{st}")
     mean = F.when(n > 0, total / n)
-    var = F.when(n > 1, F.greatest(F.lit(0.0), (sq - total * total / n) / (n - 1)))
+    around = sq - total * total / n
+    # Equal values leave only the rounding of the two sums, which is no spread.
+    var = F.when(n > 1, F.when(around > sq * ROUNDING, around / (n - 1)).otherwise(0.0))
     return n, mean, F.sqrt(var)
 
 
@@ -584,7 +589,7 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored feature table back, keeping the first row per panel key."""
     df = spark.read.parquet(path)
     order = Window.partitionBy(*ROW_KEY).orderBy(*[F.col(c).asc_nulls_last() for c in df.columns
-                                                   if c not in ROW_KEY][:3])
+                                                   if c not in ROW_KEY])
     return df.withColumn("_rn", F.row_number().over(order)).filter("_rn = 1").drop("_rn")
 
 

@@ -273,7 +273,7 @@ def stats_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stat_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stat_catalog(tables.match_stats(spark, data_dir))
+    return stat_catalog(tables.read_stored_columns(spark, data_dir, "match_stats"))
 
 
 def validation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_stored_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one stored table with every column that any of its files has, also those added since it was declared."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path(data_dir, name))
+
+
 def competitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "competitions")
 

@@ -25,3 +25,11 @@ CASES = [
 def test_feature_matches_sql(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_equal_statistics_have_no_spread(spark):
+    # Made-up running sums of seven equal values, whose squares do not add up exactly.
+    value = 61.3
+    total, squares = sum([value] * 7), sum([value * value] * 7)
+    row = spark.createDataFrame([((7, total, squares),)], "hist struct<st_n_x:int,st_s_x:double,st_q_x:double>")
+    assert row.select(FE._stat_values("x")[2]).first()[0] == 0.0

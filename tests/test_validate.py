@@ -1,8 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck
 from helpers import assert_same
+from leaguecast.plans import checks as C
 from leaguecast.plans import validate as V
+from leaguecast.sources import tables
 
 CASES = [
     (V.validate_results_job, V.VALIDATE_RESULTS_SQL),
@@ -53,3 +56,12 @@ def test_every_match_rule_seen_failing_and_passing(spark):
     for c in ("self_matches", "negative_scores", "contradictions", "invalid_rounds", "high_scores"):
         assert bad[c] == 1 and good[c] == 0, c
     assert not bad["passed"] and good["passed"]
+
+
+def test_columns_added_to_the_stored_statistics_are_reported(spark, small_dir, tmp_path):
+    path = str(tmp_path / "match_stats.parquet")
+    stored = tables.match_stats(spark, small_dir)
+    stored.write.parquet(path)
+    stored.limit(5).withColumn("home_big_chances", F.lit(1.0)).write.mode("append").parquet(path)
+    assert "home_big_chances" in {r.column_name for r in V.stat_catalog_job(spark, str(tmp_path)).collect()}
+    assert "home_big_chances" in {r.column_name for r in C.feature_profile_job(spark, str(tmp_path)).collect()}
