@@ -3,9 +3,9 @@
 Shingles of five words are labelled with their occurrence in the document. Each
 sketch takes the few labelled shingles with the smallest hashes and keeps them
 in text order, so documents share a sketch if they share text in one order, not
-just a set of words. Documents that share a sketch, or a pair of sketches,
-are compared with the most and the least central one among them by
-aligning their shingles.
+just a set of words. Documents are compared by aligning their shingles: first
+those that share a sketch, or a pair of sketches, with the most and the least
+central one among them, then all that share a sketch and are still unlinked.
 
 Similarity is the number of shingles aligned in order, divided by the number of
 different ones in both; 0.8 and more makes a link, and linked documents form a
@@ -36,6 +36,8 @@ SKETCH_SHINGLES = 4
 SHARED_SKETCHES = 2
 #: Sketches are also taken in pairs this far apart, which parts large groups into smaller ones of more alike documents.
 JOINT_STEPS = (1, 7)
+#: Unlinked sharers of a sketch are compared in blocks of about so many bytes of shingles.
+BLOCK_BYTES = 1 << 20
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -155,8 +157,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     found = packed.join(central.hint("shuffle_hash"), same).select("node", "text")
     shingles = cut_lineage(found.mapInArrow(_word_lists, "node binary, shingles binary"))
 
-    links = _links(members, central, shingles)
-    named = marks.join(connected_components(links), "node", "left").withColumn("class", F.coalesce("component", "node"))
+    linked = connected_components(_links(members, central, shingles))
+    late = _late_links(central, shingles, linked)
+    linked = connected_components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
+    named = marks.join(linked, "node", "left").withColumn("class", F.coalesce("component", "node"))
     named = named.withColumn("rank", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))
     groups = named.groupBy("class").agg(F.min("rank").alias("best"), F.count("*").alias("group_size"))
     kept = (F.col("rank") == F.col("best")).alias("kept")
@@ -164,11 +168,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, sketches: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Verified links (``a``, ``b``) between documents that share a sketch or a pair of sketches.
+    """Verified links (``a``, ``b``) of documents to the most and the least central sharer of each sketch or pair of sketches.
 
-    Of each set of sharers, all are compared with its most and its least
-    central member, so pairs grow with the number of documents and never with
-    the square of a group.
+    They hold most groups together, so that few pairs are left for ``_late_links``.
     """
     listed = lambda table, name: table.select(F.col("node").alias(name), F.col(table.columns[-1]).alias(f"{name}_hashes"))
     rank = F.struct("weight", "node")
@@ -181,6 +183,55 @@ def _links(members: DataFrame, sketches: DataFrame, shingles: DataFrame) -> Data
     return cut_lineage(pairs.join(listed(shingles, "a"), "a").join(listed(shingles, "b"), "b").mapInArrow(_aligned, "a binary, b binary"))
 
 
+def _late_links(sketches: DataFrame, shingles: DataFrame, linked: DataFrame) -> DataFrame:
+    """Links that join the components of ``linked``, from all pairs across them that share a sketch.
+
+    The sharers of a sketch are dealt into blocks, and blocks meet in pairs.
+    Blocks of the largest component do not meet each other, so a large group
+    costs no more than its size for each block of other sharers.
+    """
+    nodes = shingles.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("side"), F.octet_length("shingles").alias("size"))
+    members = sketches.select("node", F.explode("sketches").alias("sketch")).join(nodes, "node")
+    marks = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"mark_{k}") for k in range(2)]
+    sides = members.groupBy("sketch", "side").agg(F.count("*").alias("n"), F.sum("size").alias("size"), *marks)
+    whole = sides.groupBy("sketch").agg(
+        F.sum("n").alias("n"), F.count("*").alias("sides"), F.sum("size").alias("all"), F.max(F.struct("size", "side")).alias("main"), *(F.bit_xor(f"mark_{k}").alias(f"mark_{k}") for k in range(2))
+    )
+    # Of up to three sharers, all were compared with the two central ones. Sketches with the same sharers are searched once.
+    blocks = lambda size: F.ceil(size / BLOCK_BYTES).cast("int")
+    plan = F.struct("sketch", F.col("main.side").alias("main"), blocks(F.col("all") - F.col("main.size")).alias("others"), blocks(F.col("main.size")).alias("mains"))
+    plan = whole.where("sides > 1 AND n > 3").groupBy("mark_0", "mark_1").agg(F.min(plan).alias("plan")).select("plan.*")
+
+    dealt = members.join(plan, "sketch").withColumn("is_main", F.col("side") == F.col("main"))
+    spread = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    dealt = dealt.withColumn("block", F.when(F.col("is_main"), F.col("others") + spread("mains")).otherwise(spread("others")))
+    last = F.when(F.col("is_main"), F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    dealt = dealt.select("sketch", "node", "side", "block", F.explode(F.sequence(F.lit(0), last)).alias("other")).where("block <> other")
+    cells = dealt.select("sketch", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "side")
+    return cut_lineage(cells.join(shingles, "node").groupBy("sketch", "low", "high").applyInArrow(_joining_links, "a binary, b binary"))
+
+
+def _joining_links(cell: pa.Table) -> pa.Table:
+    """Links that join the sides of one cell, from all pairs across sides."""
+    side = cell["side"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    texts = [np.frombuffer(x.as_buffer(), np.uint32) for x in cell["shingles"]]
+    sizes = np.array([len(x) for x in texts])
+    starts = np.cumsum(sizes) - sizes
+    found, ids = np.unique(np.concatenate(texts), return_inverse=True)
+    own, links = np.zeros(len(found), np.uint8), []
+    for x in np.flatnonzero(side != np.bincount(side).argmax()):
+        mine = ids[starts[x] : starts[x] + sizes[x]]
+        own[mine] = 1
+        common = np.add.reduceat(own[ids], starts, dtype=np.int64)
+        own[mine] = 0
+        for y in np.flatnonzero((common >= SIMILARITY * (sizes + sizes[x] - common) - 1e-6) & (side != side[x])):
+            if side[y] != side[x] and aligned_similarity(texts[x], texts[y]):
+                links.append((x, y))
+                side[side == side[y]] = side[x]
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({name: cell["node"].take(pa.array(rows)) for name, rows in zip("ab", ends.T)})
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group, all columns unchanged."""
     return keep_documents(docs, near_duplicate_groups(docs).where("kept").select("doc_id", "text_key"))

@@ -76,6 +76,25 @@ def test_near_copies_share_a_group(corpus):
     assert near_dedup.drop_near_duplicates(corpus).where("doc_id >= 100").count() == 1
 
 
+def test_members_that_differ_from_the_central_text_are_linked(spark):
+    rng = random.Random(4)
+    base, texts = _words(rng, 150), []
+    for k in range(300):
+        words = list(base)
+        for place in rng.sample(range(5, 145, 6), 5):
+            words[place] = f"edit{place}"
+        texts.append((k, " ".join(words)))
+    shingles = [near_dedup.labelled_shingles(np.array([hash(w) % 2**64 for w in t.split()], np.uint64)) for _, t in texts]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if want[a] != want[b] and near_dedup.aligned_similarity(shingles[a], shingles[b]):
+                low, high = sorted((want[a], want[b]))
+                want = [low if w == high else w for w in want]
+    assert 1 < len(set(want)) < len(texts)
+    assert {r["doc_id"]: r["group_id"] for r in near_dedup.near_duplicate_groups(_docs(spark, texts)).collect()} == dict(enumerate(want))
+
+
 def test_alignment_counts_shingles_in_order():
     a = np.arange(100, dtype=np.uint32)
     assert near_dedup.aligned_similarity(a, a) == 1
