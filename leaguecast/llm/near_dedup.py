@@ -79,9 +79,9 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     """
     _, at_a, at_b = np.intersect1d(a, b, return_indices=True)
     both = len(a) + len(b)
-    if not len(at_a) or len(at_a) < least * (both - len(at_a)):
+    if not len(at_a) or len(at_a) / (both - len(at_a)) < least:
         return 0.0
-    band = both - 2 * int(np.ceil(least * both / (1 + least)))
+    band = both - 2 * int(np.ceil(least * both / (1 + least) - 1e-6))
     near = np.abs(at_a - at_b) <= band
     places = at_b[near][np.argsort(at_a[near])]
     if len(places) > 1 and (np.diff(places) < 0).any():

@@ -102,6 +102,11 @@ def test_alignment_counts_shingles_in_order():
     assert near_dedup.aligned_similarity(a, np.append(a[:90], a[:10] + 900)) == pytest.approx(90 / 110)
 
 
+def test_alignment_takes_texts_of_just_the_least_similarity():
+    a = np.arange(35, dtype=np.uint32)
+    assert near_dedup.aligned_similarity(a, a[7:]) == near_dedup.aligned_similarity(a[7:], a) == 0.8
+
+
 def test_components_are_those_of_the_graph(spark):
     edges = [(1, 2), (3, 2), (3, 4), (9, 8), (5, 5), (20, 9), (None, 3)] + [(100 + k, 100) for k in range(50)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
