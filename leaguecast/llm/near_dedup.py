@@ -34,11 +34,15 @@ SIMILARITY = 0.8
 SKETCHES = 20
 SKETCH_SHINGLES = 4
 SHARED_SKETCHES = 2
+#: In short texts a few other words change most sketches of 4 shingles, so texts of at most so many shingles have further sketches of 2.
+SHORT_SHINGLES = 40
+SHORT_SKETCHES = 8
+SHORT_SKETCH_SHINGLES = 2
 #: Sketches are also taken in pairs this far apart, which parts large groups into smaller ones of more alike documents.
 JOINT_STEPS = (1, 7)
 #: Unlinked sharers of a sketch are compared in blocks of about so many bytes of shingles.
 BLOCK_BYTES = 1 << 20
-_SEEDS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64) | np.uint64(1)
+_SEEDS = np.random.default_rng(7).integers(1, 2**63, SKETCHES + SHORT_SKETCHES, dtype=np.uint64) | np.uint64(1)
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
@@ -59,12 +63,13 @@ def labelled_shingles(words: np.ndarray) -> np.ndarray:
 
 def order_sketches(shingles: np.ndarray) -> np.ndarray:
     """One hash for each sketch: its smallest shingles in text order."""
-    out = np.empty(SKETCHES, np.int64)
-    for k, seed in enumerate(_SEEDS):
+    out = np.empty(SKETCHES + (SHORT_SKETCHES if len(shingles) <= SHORT_SHINGLES else 0), np.int64)
+    for k, seed in enumerate(_SEEDS[: len(out)]):
+        size = SKETCH_SHINGLES if k < SKETCHES else SHORT_SKETCH_SHINGLES
         hashes = (shingles ^ (shingles >> np.uint64(31))) * seed
         hashes ^= hashes >> np.uint64(32)
-        if len(hashes) > SKETCH_SHINGLES:
-            chosen = np.sort(np.argpartition(hashes, SKETCH_SHINGLES)[:SKETCH_SHINGLES])
+        if len(hashes) > size:
+            chosen = np.sort(np.argpartition(hashes, size)[:size])
         else:
             chosen = np.arange(len(hashes))
         out[k] = xxhash.xxh3_64_intdigest(shingles[chosen].tobytes(), k) - (1 << 63)
@@ -144,7 +149,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     # One row for each different text that shares a sketch with another one.
     texts = marks.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("at"), F.min("sketches").alias("sketches"))
-    joint = lambda step: F.transform("sketches", lambda x, k: F.xxhash64(x, F.element_at("sketches", (k + step) % SKETCHES + 1), k, F.lit(step)))
+    joint = lambda step: F.transform(F.slice("sketches", 1, SKETCHES), lambda x, k: F.xxhash64(x, F.element_at("sketches", (k + step) % SKETCHES + 1), k, F.lit(step)))
     bands = texts.select("node", F.explode(F.concat("sketches", *map(joint, JOINT_STEPS))).alias("sketch"))
     shared = bands.groupBy("sketch").agg(F.count("*").alias("members")).where("members > 1")
     shared = cut_lineage(bands.join(shared, "sketch"))

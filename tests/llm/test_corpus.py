@@ -95,6 +95,14 @@ def test_members_that_differ_from_the_central_text_are_linked(spark):
     assert {r["doc_id"]: r["group_id"] for r in near_dedup.near_duplicate_groups(_docs(spark, texts)).collect()} == dict(enumerate(want))
 
 
+def test_short_texts_are_linked_to_longer_copies(spark):
+    rng = random.Random(5)
+    texts = [" ".join(_words(rng, 8)) for _ in range(200)]
+    rows = [(2 * k + more, t + " more" * more) for k, t in enumerate(texts) for more in range(2)]
+    groups = {r["doc_id"]: r["group_id"] for r in near_dedup.near_duplicate_groups(_docs(spark, rows)).collect()}
+    assert groups == {k: k - k % 2 for k in range(400)}
+
+
 def test_alignment_counts_shingles_in_order():
     a = np.arange(100, dtype=np.uint32)
     assert near_dedup.aligned_similarity(a, a) == 1
