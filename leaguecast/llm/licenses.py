@@ -1,7 +1,9 @@
 """Licence notices in texts, by ordered signature rules.
 
-A signature is a pattern over the words of a text. Signatures are made from two
-lists: how licences are called, and how texts grant them. Only texts with a
+A signature is a pattern over the words of a text: an SPDX identifier, a short
+name behind a grant, a standard sentence of a licence's text, or one of the
+licence's full names with or without a grant. All but the last outrank "all
+rights reserved", which often stands above a licence's text. Only texts with a
 licence word are searched, and only by signatures whose keyword they contain.
 Where one match lies inside another of the same or a higher priority, it is
 dropped, so "gpl" inside "lgpl 2 1" names no licence of its own.
@@ -84,16 +86,54 @@ GRANTS = (
     (0.8, "under(?: the)?(?: gnu)? {}"),
     (0.5, "{}"),
 )
+#: Label and SPDX identifiers, as patterns over lower-case words.
+SPDX = (
+    ("mit", "mit(?: 0)?"), ("isc", "isc"), ("0bsd", "0bsd"), ("x11", "x11"), ("zlib", "zlib"), ("boost", "bsl 1 0"), ("unlicense", "unlicense"), ("wtfpl", "wtfpl"),
+    ("bsd-2-clause", "bsd 2 clause"), ("bsd-3-clause", "bsd 3 clause"), ("bsd-4-clause", "bsd 4 clause"), ("apache-1.1", "apache 1 1"), ("apache-2", "apache 2 0"),
+    ("gpl-2", "gpl 2 0"), ("gpl-3", "gpl 3 0"), ("lgpl-2.1", "lgpl 2 1"), ("lgpl-3", "lgpl 3 0"), ("agpl-3", "agpl 3 0"), ("gfdl", "gfdl 1 [1-3]"),
+    ("mpl-1.1", "mpl 1 1"), ("mpl-2", "mpl 2 0"), ("epl-1", "epl 1 0"), ("epl-2", "epl 2 0"), ("eupl", "eupl 1 [0-2]"), ("cddl", "cddl 1 [01]"), ("cpl", "cpl 1 0"),
+    ("artistic-2", "artistic 2 0"), ("artistic", "artistic 1 0"), ("python", "(?:psf|python) 2 0"), ("php", "php 3 0?[01]"), ("ofl", "ofl 1 [01]"), ("odbl", "odbl 1 0"), ("cc0", "cc0 1 0"),
+    *((f"cc-{kind}", f"cc {kind.replace('-', ' ')} [1-4] [05]") for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
+)
+#: Short names that only count behind a grant, because they also mean other things.
+SHORT_NAMES = (("bsd", "bsd"), ("gpl", "gpl"), ("mpl", "mpl"), ("epl", "epl"), *SPDX)
+#: Label, keyword and standard sentence of licence texts; of those for the same words, the first counts.
+SOURCE_FORMS = "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+SENTENCES = (
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("boost", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "permission to use", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("0bsd", "permission to use", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)"),
+    ("bsd-4-clause", "redistribution and use", f"{SOURCE_FORMS}(?=.{{0,2000}} all advertising materials mentioning)"),
+    ("bsd-3-clause", "redistribution and use", f"{SOURCE_FORMS}(?=.{{0,2000}} endorse or promote products)"),
+    ("bsd-2-clause", "redistribution and use", SOURCE_FORMS),
+    ("zlib", "in no event will the authors", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "free and unencumbered", "this is free and unencumbered software released into the public domain"),
+)
 #: Phrases that always count, wherever their words stand together.
 PHRASES = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 LICENCE_WORD = rf"(?i)licen[cs]e|spdx|gpl|wtfpl|cc0|public{BREAK}domain|rights{BREAK}reserved|creative{BREAK}commons|apache{BREAK}2|cc{BREAK}by"
+LICENCE_WORD += rf"|hereby{BREAK}granted|redistribution{BREAK}and{BREAK}use|held{BREAK}liable|free{BREAK}and{BREAK}unencumbered"
+LICENCE_WORD += rf"|(?:under|of){BREAK}(?:the{BREAK})?(?:mit|isc|0?bsd|bsl|mpl|epl|eupl|cddl|cpl|zlib|x11|apache|artistic|psf|python|php|ofl|odbl)(?![A-Za-z])"
+
+
+def certain_signatures() -> list[tuple[float, str, str, str]]:
+    """The signatures that outrank "all rights reserved": identifiers, licence texts and short names behind a grant."""
+    grant = "(?:licensed|released|distributed|published|available|provided) under(?: the)?(?: terms of)?(?: the)?|under(?: the)? terms of(?: the)?|licen[cs]e"
+    # A further identifier is a match of its own, so that each one of "MIT OR Apache-2.0" counts.
+    spdx = "(?: spdx license identifier|(?<=spdx license identifier[a-z0-9 ]{0,60} (?:or|and)))"
+    return [
+        *((1.0, label, " spdx license identifier ", f"{spdx} (?:{name})(?= )") for label, name in SPDX),
+        *((1.0, label, f" {keyword}", f" {sentence}(?= )") for label, keyword, sentence in SENTENCES),
+        *((0.95, label, f" {name.split('(')[0].split(' ')[0]}", f" (?:{grant}) (?:{name})(?= )") for label, name in SHORT_NAMES),
+    ]
 
 
 def signatures() -> list[tuple[float, str, str, str]]:
     """Certainty, label, keyword and pattern of every signature, in order of priority."""
-    return [(sure, label, f" {keyword}", f" {grant.format(f'(?:{name})')}(?= )") for sure, grant in GRANTS for label, keyword, name in LICENCES]
+    return certain_signatures() + [(sure, label, f" {keyword}", f" {grant.format(f'(?:{name})')}(?= )") for sure, grant in GRANTS for label, keyword, name in LICENCES]
 
 
 def _places(words: Column) -> Column:
@@ -127,7 +167,8 @@ def _uncontained(found: Column) -> Column:
         wider = (t["end"] - t["start"]) > (s["end"] - s["start"])
         return (t["start"] <= s["start"]) & (t["end"] >= s["end"]) & (wider | (t["order"] < s["order"])) & (t["sure"] >= s["sure"])
 
-    return F.filter(found, lambda s: ~F.exists(found, lambda t: inside(s, t)))
+    certain = F.exists(found, lambda t: t["order"] < len(certain_signatures()))
+    return F.filter(found, lambda s: ~F.exists(found, lambda t: inside(s, t)) & ~((s["label"] == "all-rights-reserved") & certain))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

@@ -205,3 +205,17 @@ def test_licence_labels_and_containment(spark):
     assert (found[2]["labels"], found[2]["n_base"]) == ("lgpl-2.1", 0)
     assert (found[3]["labels"], found[3]["score"], found[3]["first_word"]) == ("", 0.0, None)
     assert (found[4]["n_base"], found[4]["first_word"], found[4]["last_word"]) == (2, 0, 3)
+
+
+def test_identifiers_short_names_and_licence_texts(spark):
+    bsd = "Copyright (c) A. All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1."
+    cases = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause", "SPDX-License-Identifier: ISC": "isc",
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2", "SPDX-License-Identifier: EPL-2.0": "epl-2", "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2,mit",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1", "It is licensed under MIT.": "mit", "Released under the BSD": "bsd", "Released under GPL v3": "gpl-3",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and": "mit",
+        bsd: "bsd-2-clause", f"{bsd} Neither the name may be used to endorse or promote products": "bsd-3-clause",
+        "He came mit license plates, all rights reserved": "all-rights-reserved,mit", "She studied under an MIT professor": "", "available to MIT students": "",
+    }
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan_licences(_docs(spark, list(enumerate(cases)))).collect()}
+    assert found == dict(enumerate(cases.values()))
