@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leaguecast.llm.components import connected_components
 from leaguecast.llm.documents import read_table
+from leaguecast.session import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -56,9 +57,10 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return F.coalesce(*fits)
 
 
-def _address(url: Column) -> Column:
-    """Host and path, as servers treat them alike: no scheme, query, fragment or last slash."""
-    return F.nullif(F.concat(url_host(url), F.regexp_replace(url_path(url), "/+$", "")), F.lit(""))
+def _address(url: Column, query: bool = True) -> Column:
+    """Host, path and query, as servers treat them alike: no scheme, fragment or last slash of the path."""
+    parts = [url_host(url), F.regexp_replace(url_path(url), "/+$", "")]
+    return F.nullif(F.concat(*parts, *([F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]+)", 1)] if query else [])), F.lit(""))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -66,17 +68,25 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     ``rule`` is null where the verdict is not a rule's. A null url, or one
     without ``://``, has an empty host and path and is allowed. Links to a
-    relative address stay on the page's host.
+    relative address stay on the page's host. A link with a query that no page
+    has leads to the page without it, if there is one.
     """
     host, path = F.coalesce(url_host(F.col("url")), F.lit("")), F.coalesce(url_path(F.col("url")), F.lit(""))
     judged = pages.select("page_id", "url", host.alias("host"), path.alias("path"), longest_rule(host, path, rules).alias("own"))
 
     target = F.explode(F.array(*(F.when(F.col("html").contains("<"), F.nullif(F.regexp_extract("html", p, 1), F.lit(""))) for p in (CANONICAL, REDIRECT))))
     links = pages.where(F.col("html").rlike("(?i)canonical|http-equiv")).select("url", target.alias("target")).where("target IS NOT NULL AND url IS NOT NULL")
+    links = links.withColumn("target", F.replace("target", F.lit("&amp;"), F.lit("&")))
     absolute = F.when(F.col("target").contains("://"), F.col("target")).when(
         F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")
     ).otherwise(F.concat(F.lit("http://"), url_host(F.col("url")), F.when(F.col("target").startswith("/"), "").otherwise("/"), "target"))
-    edges = links.select(_address(F.col("url")).alias("a"), _address(absolute).alias("b"), absolute.alias("target"))
+    edges = links.select(_address(F.col("url")).alias("a"), _address(absolute).alias("exact"), _address(absolute, query=False).alias("plain"), absolute.alias("target"))
+    edges = cut_lineage(edges)
+    wanted = edges.where("exact <> plain").select(F.explode(F.array("exact", "plain")).alias("node")).distinct()
+    known = cut_lineage(judged.select(_address(F.col("url")).alias("node")).join(wanted, "node", "left_semi").distinct())
+    edges = edges.join(known.withColumnRenamed("node", "exact").withColumn("has_exact", F.lit(True)), "exact", "left")
+    edges = edges.join(known.withColumnRenamed("node", "plain").withColumn("has_plain", F.lit(True)), "plain", "left")
+    edges = edges.select("a", F.when(F.col("has_exact").isNull() & F.col("has_plain"), F.col("plain")).otherwise(F.col("exact")).alias("b"), "target")
     aliases = connected_components(edges)
 
     rule_of_target = longest_rule(url_host(F.col("target")), url_path(F.col("target")), rules)["verdict"]

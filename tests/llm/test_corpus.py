@@ -188,6 +188,14 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     assert {r["page_id"]: r["verdict"] for r in found.collect()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
 
 
+def test_pages_of_one_script_are_not_aliases(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [(1, "http://a.org/view.php?id=1", link.format("http://b.net/es/1")), (2, "http://a.org/view.php?id=2", None), (3, "http://a.org/view.php", None),
+             (4, "http://c.org/", link.format("http://a.org/view.php?id=1")), (5, "http://d.org/", link.format("http://a.org/view.php?id=2"))]
+    found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "allow"}
+
+
 def test_personal_data_positions(spark):
     # The address, number and card are made up for this test.
     text = "é a.b@mail.example.org x 10.0.0.256 10.0.0.25, 4111 1111 1111 1111 or +1 (555) 010-0199"
