@@ -206,6 +206,17 @@ def test_personal_data_positions(spark):
     assert row["base_sha256"] == hashlib.sha256(",".join(want).encode()).hexdigest()
 
 
+def test_written_addresses_and_plain_phone_numbers_are_added(spark):
+    # All addresses and numbers are made up for this test.
+    texts = []
+    for k in range(100):
+        texts += [f"write to ann{k} (at) host{k} (dot) org today", f"phone: 555 01{k:02} 234 today", f"in all {k} 200 300 400 were sold", f"bob{k}@mail.example.org"]
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(_docs(spark, list(enumerate(texts)))).collect()}
+    for k, text in enumerate(texts):
+        start, kind = ((9, "email"), (7, "phone"), (0, ""), (0, "email"))[k % 4]
+        assert found[k] == (f"{kind}:{start}:{len(text.removesuffix(' today'))}" if kind else "")
+
+
 def test_licence_labels_and_containment(spark):
     texts = [(1, "Released under the MIT License."), (2, "GNU Lesser General Public License v2.1"), (3, None), (4, "cc-by-nc, CC BY NC")]
     found = {r["doc_id"]: r for r in licenses.scan_licences(_docs(spark, texts)).collect()}
