@@ -140,9 +140,10 @@ def _places(words: Column) -> Column:
     """All places of the fixed phrases: struct of first word and label."""
 
     def of(label: str, phrase: str) -> Column:
-        before = lambda x: F.substring(words, F.lit(1), x["start"] + 1)
-        spaces = lambda s: F.char_length(s) - F.char_length(F.replace(s, F.lit(" "), F.lit("")))
-        found = F.transform(match_spans(words, F.lit(f" {phrase}(?= )")), lambda x: F.struct((spaces(before(x)) - 1).cast("long").alias("word"), F.lit(label).alias("label")))
+        # With one character for each word, positions are word numbers.
+        marked = F.regexp_replace(words, f" {phrase}(?= )", " \x01" + " -" * phrase.count(" "))
+        short = F.replace(F.regexp_replace(marked, " [^ \x01]+", "-"), F.lit(" "), F.lit(""))
+        found = F.transform(match_spans(short, F.lit("\x01")), lambda x: F.struct(x["start"].cast("long").alias("word"), F.lit(label).alias("label")))
         return F.when(F.contains(words, F.lit(f" {phrase} ")), found).otherwise(F.array().cast("array<struct<word:bigint,label:string>>"))
 
     return F.concat(*(of(*p) for p in PHRASES))
