@@ -91,6 +91,14 @@ def test_forecast_evolution_matches_sql(spark, odd_dir):
     assert_same(ST.forecast_evolution_job(spark, odd_dir), duck(odd_dir), ST.FORECAST_EVOLUTION_SQL)
 
 
+def test_exports_write_one_file_for_each_league_season(spark, tmp_path):
+    rows = [(f"L{i % 3}", "2023-2024", i, f"T{i}", i, 1.0 * i) for i in range(60)]
+    weekly = spark.createDataFrame(rows, "league string, season string, gameweek int, team string, predicted_rank int, "
+                                         "predicted_final_points double").repartition(5)
+    ST.write_forecast_evolution(weekly, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").rglob("*.csv"))) == 3
+
+
 def test_forecast_evolution_csv_keeps_every_value(spark, tmp_path):
     # Team names made up to hold what CSV files tend to change.
     teams = [" lead", "trail  ", "a  b", 'say "hi"', "x,y", "line\nbreak", "cr\rlf\r\n", "Ünïon", "", None, "\\", '"', "#1"]
