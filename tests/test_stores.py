@@ -97,6 +97,8 @@ def test_exports_write_one_file_for_each_league_season(spark, tmp_path):
                                          "predicted_final_points double").repartition(5)
     ST.write_forecast_evolution(weekly, str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").rglob("*.csv"))) == 3
+    FC.write_forecast_json(FC.forecast_json_rows(weekly).repartition(5), str(tmp_path / "json"))
+    assert len(list((tmp_path / "json").rglob("*.json"))) == 3
 
 
 def test_forecast_evolution_csv_keeps_every_value(spark, tmp_path):
