@@ -34,3 +34,13 @@ def test_check_suites_leave_the_unmeasurable_open_and_name_every_league(spark, s
     for check in ("string_variants", "unseen_categories"):
         got = {r.subject: r for r in rows if r.check == check}
         assert set(got) == leagues and all(r.passed == (r.value == 0) for r in got.values())
+
+
+def test_weak_segments_join_forecasts_and_features_once(spark):
+    key = "league string, season string, team string, gameweek int"
+    pairs = spark.createDataFrame([("m", "L", "2020", "A", g, 1.0 * g, 5.0) for g in range(20)], f"model_name string, {key}, predicted double, actual double")
+    rates = spark.createDataFrame([("L", "2020", "A", g, g % 4) for g in range(20)], f"{key}, points int")
+    found = SU.weak_segments(pairs, rates, ["points"])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    # Errors are |5 - g|; rounds 3, 7, 11, 15 and 19 have 3 points.
+    assert [(r["rows"], r["mae"]) for r in found.orderBy("place").limit(1).collect()] == [(5, 6.8)]
