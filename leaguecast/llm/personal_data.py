@@ -4,10 +4,10 @@ Strict patterns with checks (octets of an address, Luhn digits of a card) give
 the base spans. Loose patterns propose further and overlapping ones: written-out
 mail addresses, numbers of any grouping, and values behind words like "token".
 Gradient-boosted trees score the proposals by their format and the words before
-them. They learn from the base spans, addresses with a plausible domain, numbers
+them. They learn from all proposals of four fifths of the documents: from the base spans, addresses with a plausible domain, numbers
 of a phone's length behind a phone word, and values that look random; the
-threshold is the lowest score from which on held-out proposals are right often
-enough. All of it runs as SQL functions and MLlib.
+threshold is the lowest score from which on the proposals of the other documents
+are right often enough. All of it runs as SQL functions and MLlib.
 """
 
 from __future__ import annotations
@@ -42,7 +42,6 @@ FEATURES = ("n_chars", "n_digits", "n_letters", "n_marks", "has_at", "has_plus",
 #: The end of an address whose last part can be a top-level domain, and a phone word with no other number behind it.
 DOMAIN = r"(?i)(?:\.|dot[)\]] ?)(?:[a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|museum|example)$"
 PHONE_WORD = r"\b(?:tele)?(?:phone|tel|call|fax|mobile)\b[^0-9]*$"
-TRAINING_SPANS = 20_000
 PRECISION = 0.95
 
 
@@ -104,19 +103,19 @@ def _described(found: DataFrame) -> DataFrame:
     random_looking = (F.col("span.order") == KINDS.index("secret")) & hit.rlike("^(?=.*[0-9])(?=.*[A-Za-z]).{16,}$")
     address = (F.col("span.order") == KINDS.index("email")) & hit.rlike(DOMAIN)
     number = (F.col("span.order") == KINDS.index("phone")) & columns["n_digits"].between(7, 15) & before.rlike(PHONE_WORD)
-    return found.select("row", "span", (F.col("span.in_base") | random_looking | address | number).cast("double").alias("label"), *(c.alias(n) for n, c in columns.items()))
+    return found.select("row", "doc_id", "span", (F.col("span.in_base") | random_looking | address | number).cast("double").alias("label"), *(c.alias(n) for n, c in columns.items()))
 
 
 def _select(described: DataFrame) -> DataFrame | None:
     """The proposals whose calibrated score is high enough; none if there is nothing to learn from."""
-    sample = cut_lineage(described.orderBy(F.xxhash64("row", "span.start", "span.order")).limit(TRAINING_SPANS))
-    held_out = F.pmod(F.xxhash64("row"), F.lit(5)) == 0
-    if sample.where(~held_out).agg(F.count_distinct("label")).first()[0] < 2:
+    described = cut_lineage(described)
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    if described.where(~held_out).agg(F.count_distinct("label")).first()[0] < 2:
         return None
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="vector")
-    trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=4, seed=3).fit(vectors.transform(sample.where(~held_out)))
+    trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=4, seed=3).fit(vectors.transform(described.where(~held_out)))
     scored = lambda rows: trees.transform(vectors.transform(rows)).withColumn("score", vector_to_array("probability")[1])
-    steps = scored(sample.where(held_out)).groupBy(F.floor(F.col("score") * 50).alias("step")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    steps = scored(described.where(held_out)).groupBy(F.floor(F.col("score") * 50).alias("step")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
     threshold, right, n = 1.0, 0.0, 0
     for step in sorted(steps.collect(), key=lambda s: -s["step"]):
         right, n = right + step["right"], n + step["n"]
@@ -141,7 +140,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     proposed = F.transform(loose, lambda s: F.struct(s["start"], s["order"], s["end"], s["hit"], near(s).alias("before"), _overlaps(F.col("base"), s).alias("in_base")))
     rows = cut_lineage(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", proposed.alias("proposed")))
 
-    selected = _select(_described(rows.select("row", F.explode("proposed").alias("span"))))
+    selected = _select(_described(rows.select("row", "doc_id", F.explode("proposed").alias("span"))))
     every = F.col("base")
     if selected is not None:
         extra = F.collect_list(F.struct("span.start", "span.order", "span.end", "span.hit")).alias("extra")

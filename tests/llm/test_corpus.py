@@ -238,3 +238,18 @@ def test_identifiers_short_names_and_licence_texts(spark):
     }
     found = {r["doc_id"]: r["labels"] for r in licenses.scan_licences(_docs(spark, list(enumerate(cases)))).collect()}
     assert found == dict(enumerate(cases.values()))
+
+
+def test_personal_data_learns_from_every_proposal(spark, monkeypatch):
+    fitted = []
+
+    class Counting(personal_data.GBTClassifier):
+        def _fit(self, rows):
+            fitted.append(rows.count())
+            return super()._fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Counting)
+    # The numbers are made up for this test.
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'tel 555 010 0199', 'item 555 010 0199') AS text")
+    personal_data.find_personal_data(docs)
+    assert 23_000 < fitted[0] < 25_000
