@@ -8,6 +8,7 @@ from conftest import duck
 from helpers import assert_same, spark_rows, _sort_key, _same
 from leaguecast.plans import features as FE
 from leaguecast.plans import forecast as FC
+from leaguecast.plans import landing
 from leaguecast.plans import splits as SP
 from leaguecast.plans import standings as SD
 from leaguecast.plans import stores as ST
@@ -112,3 +113,11 @@ def test_forecast_evolution_csv_keeps_every_value(spark, tmp_path):
     for part in (other, table, table):
         ST.write_forecast_evolution(part, path)
     _same_rows(ST.read_forecast_evolution(spark, path), table.unionByName(other))
+
+
+def test_results_copy_has_one_file_for_each_league_season(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id AS match_id", "concat('L', id % 3) AS league", "'2023-2024' AS season")
+    rows.repartition(4).write.parquet(str(tmp_path / "match_results.parquet"))
+    path = landing.results_copy(spark, str(tmp_path), str(tmp_path / "store"))
+    assert len([f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]) == 3
+    assert spark.read.parquet(path).count() == 60
