@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,15 +86,20 @@ def simulate_seasons(results: DataFrame, competitions: DataFrame, seasons: int =
     home and away goals and both teams' goals for and against. Seeds depend on
     league and block alone, so a repeated task gives equal numbers.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, row in batch.iterrows():
-                yield play_block(row, zlib.crc32(f"{row['league']}:{row['block']}".encode()), min(BLOCK, seasons - row["block"] * BLOCK))
+            for k in range(batch.num_rows):
+                # Only one league-season at a time becomes Python objects, which take many times the memory.
+                row = pd.Series(batch.slice(k, 1).to_pylist()[0], dtype=object)
+                played = play_block(row, zlib.crc32(f"{row['league']}:{row['block']}".encode()), min(BLOCK, seasons - row["block"] * BLOCK))
+                yield pa.RecordBatch.from_pandas(played, schema=out, preserve_index=False)
 
     blocks = season_state(results, competitions).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit((seasons - 1) // BLOCK))))
     counted = ["n", "points", "champion", "top_zone", "relegation"]
     schema = "league string, season string, team string, current_points int, matches_left int, " + ", ".join(f"{c} long" for c in counted)
-    sums = blocks.repartition("league", "block").mapInPandas(run, schema).groupBy(*S.TEAM_KEY, "current_points", "matches_left").agg(
+    types = {"string": pa.string(), "int": pa.int32(), "long": pa.int64()}
+    out = pa.schema([(name, types[kind]) for name, kind in (c.split() for c in schema.split(", "))])
+    sums = blocks.repartition("league", "block").mapInArrow(run, schema).groupBy(*S.TEAM_KEY, "current_points", "matches_left").agg(
         *[F.sum(c).alias(c) for c in counted])
     share = lambda c: F.col(c) / F.col("n")
     return sums.select(*S.TEAM_KEY, "current_points", "matches_left", share("points").alias("expected_points"),

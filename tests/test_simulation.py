@@ -40,3 +40,8 @@ def test_finished_season_is_as_its_table(spark):
     matches = spark.createDataFrame([(1, "L", "2020", 1, "B", "A", 0, 0), (2, "L", "2020", 2, "A", "B", 0, 0)], MATCHES)
     rows = SM.simulate_seasons(matches, spark.createDataFrame([], RULES)).orderBy("team").collect()
     assert [(r["team"], r["expected_points"], r["p_champion"], r["p_relegation"]) for r in rows] == [("A", 2, 1, 0), ("B", 2, 0, 0)]
+
+
+def test_league_seasons_are_not_turned_into_objects_by_the_batch(spark, odd_dir):
+    plan = SM.season_simulation_job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "MapInPandas" not in plan
