@@ -72,7 +72,7 @@ def _events(team_matches: DataFrame) -> DataFrame:
     return team_matches.select(*S.TEAM_KEY, "gameweek", match.alias("match"))
 
 
-def advance(stored: DataFrame | None, landed: DataFrame) -> DataFrame:
+def advance(stored: DataFrame | None, landed: DataFrame, partitions: int | None = None) -> DataFrame:
     """The rounds of the league-seasons of ``landed`` (team-match rows), continued from the ``stored`` rounds.
 
     Rounds before a league-season's first new match are taken over as they are.
@@ -91,13 +91,13 @@ def advance(stored: DataFrame | None, landed: DataFrame) -> DataFrame:
         seeds = kept.where(F.col("gameweek") == F.col("since") - 1).select(
             *S.TEAM_KEY, "gameweek", *TOTALS, F.col("after").alias("seed"))
         events = events.unionByName(replayed, allowMissingColumns=True).unionByName(seeds, allowMissingColumns=True)
-    rounds = _replay(events)
+    rounds = _replay(events, partitions)
     return rounds if kept is None else rounds.unionByName(kept.select(*rounds.columns))
 
 
-def _replay(events: DataFrame) -> DataFrame:
+def _replay(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rounds from matches, and from one seed for every team that has earlier rounds."""
-    rows = S.by_league_season(events).withColumns({
+    rows = S.by_league_season(events, partitions).withColumns({
         "start": F.min("gameweek").over(Window.partitionBy(*S.TEAM_KEY)),
         "end": F.max("gameweek").over(Window.partitionBy(*S.KEY)),
     })
@@ -138,9 +138,9 @@ def current_rounds(spark: SparkSession, store: str, until: int | None = None) ->
     return rounds.join(newest, [*S.KEY, "batch_id"]).drop("batch_id")
 
 
-def _store_rounds(rounds: DataFrame, store: str, batch_id: int) -> None:
+def _store_rounds(rounds: DataFrame, store: str, batch_id: int, partitions: int | None = None) -> None:
     path = os.path.join(store, "team_rounds", f"batch_id={batch_id}")
-    S.by_league_season(rounds).write.mode("overwrite").partitionBy(*S.KEY).parquet(path)
+    S.by_league_season(rounds, partitions).write.mode("overwrite").partitionBy(*S.KEY).parquet(path)
     written = rounds.sparkSession.read.schema(ROUNDS_SCHEMA).parquet(path)
     written.select(*S.KEY).distinct().write.mode("overwrite").parquet(os.path.join(store, "heads", f"batch_id={batch_id}"))
 
@@ -155,7 +155,8 @@ class FeatureRefresh:
         """Build the rounds of the stored results, unless an earlier run did."""
         if not path_exists(self.results.sparkSession, os.path.join(self.store, "heads", f"batch_id={FIRST}", "_SUCCESS")):
             matches = R.team_matches(R.clean_results(self.results), self.competitions)
-            _store_rounds(advance(None, matches), self.store, FIRST)
+            partitions = S.partitions_for(self.results)
+            _store_rounds(advance(None, matches, partitions), self.store, FIRST, partitions)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         landed = P.complete_matches(refresh.land_batch(batch, batch_id, self.results, self.store))

@@ -49,3 +49,12 @@ def test_matches_in_any_order_equal_a_full_build(spark, late):
         stored = TF.advance(stored, sides.where(ids)).checkpoint()
     whole = TF.advance(None, sides).select(*stored.columns)
     assert sorted(map(str, spark_rows(stored)[1])) == sorted(map(str, spark_rows(whole)[1]))
+
+
+def test_first_build_takes_the_partitions_it_is_given(spark):
+    # A made-up match, seen from both sides.
+    rows = [(1, "home", "L", "2020", 1, "A", "B", 2, 1, "W", 3), (1, "away", "L", "2020", 1, "B", "A", 1, 2, "L", 0)]
+    matches = spark.createDataFrame(rows, "match_id long, venue string, league string, season string, gameweek int, team string, "
+                                          "opponent string, gf int, ga int, outcome string, points int")
+    rounds = TF.advance(None, matches, 19)
+    assert rounds.rdd.getNumPartitions() == 19 and rounds.count() == 2
