@@ -65,8 +65,8 @@ def refresh_summaries(spark: SparkSession, matches: DataFrame, competitions: Dat
     changed = cut_lineage(digests)
     seasons = sorted(r["season"] for r in changed.select("season").collect())
     if seasons:
-        own = matches.where(F.col("season").isin(seasons))
-        standings = cut_lineage(S.build_standings(R.team_matches(own, competitions)))
+        own = cut_lineage(matches.where(F.col("season").isin(seasons)))
+        standings = cut_lineage(S.build_standings(R.team_matches(own, competitions), S.partitions_for(own)))
         rates = standings.select(*FE.ROW_KEY, *FE.cumulative_columns())
         rows = rates.join(FE.final_targets(standings, competitions), ["league", "season", "team"], "left")
         found = summarise(cut_lineage(rows)).join(changed, "season")

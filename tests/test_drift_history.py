@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from leaguecast.plans import checks as C
 from leaguecast.plans import drift_history as DH
 from leaguecast.plans import results as R
+from leaguecast.plans import standings as S
+from leaguecast.session import cut_lineage
 from leaguecast.sources import tables
 
 
@@ -55,3 +57,13 @@ def test_only_changed_seasons_are_renewed(spark, small_dir, tmp_path):
     assert DH.refresh_summaries(spark, changed, competitions, store) == [seasons[1]]
     kept = {p for p, at in files.items() if p.exists() and p.stat().st_mtime_ns == at}
     assert {p.parent.name for p in files.keys() - kept} == {f"season={seasons[1]}"}
+
+
+def test_summaries_take_more_tasks_when_more_matches_changed(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "MATCHES_PER_PARTITION", 40)
+    stored = []
+    monkeypatch.setattr(DH, "cut_lineage", lambda df: stored.append(cut_lineage(df)) or stored[-1])
+    matches = R.clean_results(tables.match_results(spark, small_dir))
+    DH.refresh_summaries(spark, matches, tables.competitions(spark, small_dir), str(tmp_path / "summaries"))
+    standings = next(df for df in stored if df.columns == S.STANDINGS_COLUMNS)
+    assert standings.rdd.getNumPartitions() >= matches.count() / 40 > 8
