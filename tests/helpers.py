@@ -85,3 +85,10 @@ def assert_same(df, con, sql, tol=1e-6):
     d_rows.sort(key=_sort_key)
     for a, b in zip(s_rows, d_rows):
         assert _same(a, b, tol), (a, b)
+
+
+def count_calls(monkeypatch, module, name: str) -> list:
+    """A list that grows by one with every call of ``module.name``."""
+    calls, real = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *a, **kw: calls.append(name) or real(*a, **kw))
+    return calls

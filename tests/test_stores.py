@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck
-from helpers import assert_same, spark_rows, _sort_key, _same
+from helpers import assert_same, count_calls, spark_rows, _sort_key, _same
 from leaguecast.plans import features as FE
 from leaguecast.plans import forecast as FC
 from leaguecast.plans import landing
@@ -23,6 +23,12 @@ def test_histograms_and_split_rounds_match_sql(spark, request, which):
     assert_same(ST.split_rounds_job(spark, d), duck(d), ST.SPLIT_ROUNDS_SQL)
 
 
+def test_histograms_build_the_standings_once(spark, small_dir, monkeypatch):
+    built = count_calls(monkeypatch, SD, "build_standings")
+    ST.value_histograms_job(spark, small_dir)
+    assert len(built) == 1
+
+
 def _same_rows(a, b):
     ca, ra = spark_rows(a)
     cb, rb = spark_rows(b)
