@@ -411,11 +411,15 @@ def conflicting_labels(rows: DataFrame, features=WHOLE_FEATURES, label: str = "t
 
 # ---------------------------------------------------------------- jobs
 
+def rates_and_targets(standings: DataFrame, targets: DataFrame) -> DataFrame:
+    """Standing and per-match rates at every round, with the final targets of the team-season."""
+    return standings.select(*FE.ROW_KEY, *FE.cumulative_columns()).join(targets, ["league", "season", "team"], "left")
+
+
 def rates_with_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """cumulative_rates rows with the final targets of their team-season."""
     _, standings, comps = FE._inputs(spark, data_dir)
-    rates = standings.select(*FE.ROW_KEY, *FE.cumulative_columns())
-    return rates.join(FE.final_targets(standings, comps), ["league", "season", "team"], "left")
+    return rates_and_targets(standings, FE.final_targets(standings, comps))
 
 
 def team_round_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,15 @@ model-evaluation checks of this package and folds their reports into one
 long pass/fail table: one row per suite, check and subject (a table, a
 column, a model or a league-season), with the observed value and the limit.
 ``passed`` is null where the value cannot be measured, such as test error
-while the test season is unfinished. Every check stays a lazy plan; the
-suite is their union.
+while the test season is unfinished. The standings, final points and season
+split that several checks read are built and stored once; the suite is the union
+of its checks.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +23,9 @@ from leaguecast.plans import drift as D
 from leaguecast.plans import evaluate as EV
 from leaguecast.plans import features as FE
 from leaguecast.plans import forecast as FC
-from leaguecast.plans import results as R
 from leaguecast.plans import splits as SP
 from leaguecast.plans import validate as V
+from leaguecast.session import cut_lineage
 from leaguecast.sources import tables
 
 SUITES = ("data_integrity", "train_test_validation", "model_evaluation")
@@ -74,13 +77,33 @@ def data_integrity(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     ]
 
 
-def train_test_validation(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    rows = C.team_round_rows(spark, data_dir)
-    leak = SP.split_leakage(rows.filter(F.col("gameweek") >= SP.MIN_GAMEWEEK))
+@dataclass
+class SeasonTables:
+    """What the split and model checks have in common."""
+
+    results: DataFrame
+    rows: DataFrame
+    targets: DataFrame
+    splits: DataFrame
+
+
+def season_tables(spark: SparkSession, data_dir: str) -> SeasonTables:
+    """Matches, team-round rows with their final points and split, final points and splits, from one build of the standings."""
+    team_matches, standings, comps = FE._inputs(spark, data_dir)
+    results = team_matches.filter(F.col("venue") == "home").select(
+        "match_id", "league", "season", F.col("team").alias("home_team"), F.col("opponent").alias("away_team"))
+    targets, splits = cut_lineage(FE.final_targets(standings, comps)), cut_lineage(SP.temporal_split(results))
+    return SeasonTables(results, SP.with_split(C.rates_and_targets(standings, targets), splits), targets, splits)
+
+
+def train_test_validation(spark: SparkSession, data_dir: str, season: SeasonTables) -> list[DataFrame]:
+    rows, results = season.rows, season.results
+    late = rows.filter(F.col("gameweek") >= SP.MIN_GAMEWEEK)
+    leak = SP.split_leakage(late)
     overlap = C.sample_overlap(rows)
-    drift = D.split_drift_job(spark, data_dir).filter(F.col("split") == "test")
-    results = R.clean_results_job(spark, data_dir)
-    unseen = _per_league(results, C.unseen_categories(results, SP.temporal_split(results)))
+    forecasts = FC.weekly_forecasts(tables.forecast_log(spark, data_dir), FC.DEFAULT_MODEL)
+    drift = D.split_drift(late, SP.with_split(forecasts, season.splits)).filter(F.col("split") == "test")
+    unseen = _per_league(results, C.unseen_categories(results, season.splits))
     return [
         _rows(leak, "train_test_validation", "split_leakage", F.col("split"),
               F.col("shared_keys") + F.col("shared_seasons") + F.col("duplicate_keys"), 0.0,
@@ -95,12 +118,12 @@ def train_test_validation(spark: SparkSession, data_dir: str) -> list[DataFrame]
     ]
 
 
-def model_evaluation(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    pairs = EV.pairs_from_tables(spark, data_dir)
-    gap = EV.generalization_gap(EV.regression_metrics(pairs))
-    naive = EV.naive_model_comparison(pairs, FC.targets_from_tables(spark, data_dir),
-                                      SP.splits_from_tables(spark, data_dir))
-    val = EV.regression_metrics(pairs).filter(F.col("split") == "val")
+def model_evaluation(spark: SparkSession, data_dir: str, season: SeasonTables) -> list[DataFrame]:
+    pairs = EV.forecast_pairs(tables.forecast_log(spark, data_dir), season.targets, season.splits)
+    metrics = cut_lineage(EV.regression_metrics(pairs))
+    gap = EV.generalization_gap(metrics)
+    naive = EV.naive_model_comparison(pairs, season.targets, season.splits)
+    val = metrics.filter(F.col("split") == "val")
     return [
         _rows(gap, "model_evaluation", "test_r2", F.col("model_name"), F.col("test_r2"), EV.R2_LIMIT,
               F.col("test_r2") >= EV.R2_LIMIT),
@@ -115,9 +138,10 @@ def model_evaluation(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def check_suites(spark: SparkSession, data_dir: str, suites=SUITES) -> DataFrame:
     """One pass/fail table over the chosen suites."""
-    builders = {"data_integrity": data_integrity, "train_test_validation": train_test_validation,
-                "model_evaluation": model_evaluation}
-    parts = [p for s in suites for p in builders[s](spark, data_dir)]
+    builders = {"train_test_validation": train_test_validation, "model_evaluation": model_evaluation}
+    season = season_tables(spark, data_dir) if set(suites) & set(builders) else None
+    parts = [p for s in suites
+             for p in (data_integrity(spark, data_dir) if s == "data_integrity" else builders[s](spark, data_dir, season))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

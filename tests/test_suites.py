@@ -1,9 +1,10 @@
 import pytest
 
 from conftest import duck
-from helpers import assert_same
+from helpers import assert_same, count_calls
 from leaguecast.plans import checks as C
 from leaguecast.plans import results as R
+from leaguecast.plans import standings as S
 from leaguecast.plans import suites as SU
 
 
@@ -44,3 +45,9 @@ def test_weak_segments_join_forecasts_and_features_once(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
     # Errors are |5 - g|; rounds 3, 7, 11, 15 and 19 have 3 points.
     assert [(r["rows"], r["mae"]) for r in found.orderBy("place").limit(1).collect()] == [(5, 6.8)]
+
+
+def test_check_suites_build_the_standings_once(spark, small_dir, monkeypatch):
+    built = count_calls(monkeypatch, S, "build_standings")
+    SU.check_suites_job(spark, small_dir)
+    assert len(built) == 1
