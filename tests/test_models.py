@@ -1,3 +1,5 @@
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +146,11 @@ def test_trees_beat_the_train_mean(spark, synthetic):
         model = M.fit(M.BASELINE_BY_NAME[name].with_params(**params), train)
         mae = M.predict(model, held).agg(F.avg(F.abs(F.col(M.LABEL) - F.col(M.PREDICTION)))).first()[0]
         assert mae < base / 2
+
+
+def test_reported_models_are_fitted_side_by_side(spark, synthetic, monkeypatch):
+    both, real = threading.Barrier(2, timeout=60), M.fit
+    monkeypatch.setattr(M, "fit", lambda *a: both.wait() >= 0 and real(*a))
+    specs = [M.BASELINE_BY_NAME["ridge"], M.BASELINE_BY_NAME["lasso"]]
+    got = TR._fit_report(M.assemble(_frame(spark, *synthetic), ["f0", "f1"]), specs).collect()
+    assert [(r.model_name, r.split) for r in got] == [("ridge", "train"), ("lasso", "train")]
